@@ -59,14 +59,27 @@ def semi_naive(
     found in the previous round (``delta``); rows whose ``key`` columns are
     already known are dropped. Returns every row found, seed included.
     Raises :class:`FixpointError` after ``max_rounds`` rounds.
+
+    Each round writes only its new rows to the checkpoint folder; the known
+    set is the union of those checkpointed pieces, so no round rewrites
+    what earlier rounds found.
     """
-    known = cut(seed.dropDuplicates(key))
-    delta = known
+    first = cut(seed.dropDuplicates(key))
+    parts = [first]
+    delta = first
     for _ in range(max_rounds):
+        known = _union(parts)
         cand = step(delta, known).dropDuplicates(key)
         new = cut(cand.join(known.select(*key), key, "left_anti"))
         if new.isEmpty():
             return known
-        known = cut(known.unionByName(new))
+        parts.append(new)
         delta = new
     raise FixpointError(f"no fixpoint after {max_rounds} rounds")
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

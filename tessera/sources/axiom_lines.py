@@ -46,7 +46,7 @@ side (one row per source) is broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,15 +85,20 @@ NESTED = T.StructType(
 )
 
 
-def _mask_literals(text: Column) -> Column:
-    return F.regexp_replace(text, r'"(?:[^"\\]|\\.)*"', '""')
+def _q(pattern: str) -> str:
+    """A regular expression as a raw SQL string literal."""
+    if "'" in pattern:
+        raise ValueError("pattern may not contain a single quote")
+    return f"r'{pattern}'"
 
 
-def _balanced(text: Column) -> Column:
-    masked = _mask_literals(text)
-    opens = F.length(masked) - F.length(F.regexp_replace(masked, r"\(", ""))
-    closes = F.length(masked) - F.length(F.regexp_replace(masked, r"\)", ""))
-    return opens == closes
+def _mask_literals(col: str) -> str:
+    return f"""regexp_replace({col}, {_q(_QUOTED)}, '""')"""
+
+
+def _balanced(col: str) -> str:
+    m = _mask_literals(col)
+    return f"(length({m}) - length(replace({m}, '('))) = (length({m}) - length(replace({m}, ')')))"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -129,241 +134,194 @@ def _source_prefix_maps(lines: DataFrame, max_sources: int) -> DataFrame:
     return checked_broadcast(maps, max_sources)
 
 
-def _defaults() -> Column:
-    items = []
-    for name, base in config.DEFAULT_PREFIXES.items():
-        items += [F.lit(name), F.lit(base)]
-    return F.create_map(*items)
+def _defaults_sql() -> str:
+    items = ", ".join(f"'{k}', '{v}'" for k, v in config.DEFAULT_PREFIXES.items())
+    return f"map({items})"
 
 
-def _resolve(token: Column, declared: Column) -> Column:
-    """Resolve a name token (``<iri>`` or ``prefix:local``) to a full IRI."""
-    name = F.regexp_extract(token, r"^([A-Za-z0-9_.-]*):", 1)
-    local = F.regexp_extract(token, r"^[A-Za-z0-9_.-]*:(.*)$", 1)
-    base = F.coalesce(
-        F.try_element_at(declared, name), F.try_element_at(_defaults(), name)
-    )
+def _resolve(tok: str) -> str:
+    """SQL resolving a name token (``<iri>`` or ``prefix:local``) to a full IRI."""
+    name = f"substring_index({tok}, ':', 1)"
     return (
-        F.when(token.isNull() | (token == ""), F.lit(None))
-        .when(token.startswith("<"), F.regexp_extract(token, r"^<(.*)>$", 1))
-        .when(token.startswith("_:"), token)
-        .when(token.contains(":"), F.concat(base, local))
-        .otherwise(F.lit(None))
+        f"(CASE WHEN {tok} IS NULL OR {tok} = '' THEN CAST(NULL AS STRING) "
+        f"WHEN startswith({tok}, '<') THEN regexp_extract({tok}, {_q('^<(.*)>$')}, 1) "
+        f"WHEN startswith({tok}, '_:') THEN {tok} "
+        f"WHEN contains({tok}, ':') THEN concat(coalesce(try_element_at(declared, {name}), "
+        f"try_element_at({_defaults_sql()}, {name})), substring({tok}, instr({tok}, ':') + 1)) END)"
     )
 
 
-def _value_parts(value: Column, declared: Column):
-    """Split a value token into (object, object_kind, datatype, lang)."""
-    is_literal = value.startswith('"')
-    lexical = F.regexp_replace(
-        F.regexp_extract(value, r'^"((?:[^"\\]|\\.)*)"', 1), r"\\(.)", "$1"
+_LEXICAL = r'^"((?:[^"\\]|\\.)*)"'
+_ESCAPED = r"\\(.)"
+_DATATYPE_TOKEN = r'"\^\^(\S+)$'
+_LANG_TAG = r'"@([A-Za-z][A-Za-z0-9-]*)$'
+_QUOTED = r'"(?:[^"\\]|\\.)*"'
+
+
+def _lexical(v: str) -> str:
+    return f"regexp_replace(regexp_extract({v}, {_q(_LEXICAL)}, 1), {_q(_ESCAPED)}, '$1')"
+
+
+def _value_sql(v: str) -> dict[str, str]:
+    """SQL for (object, object_kind, datatype, lang) of a value token."""
+    lit = f"startswith({v}, '\"')"
+    dtype_tok = f"regexp_extract({v}, {_q(_DATATYPE_TOKEN)}, 1)"
+    lang = f"regexp_extract({v}, {_q(_LANG_TAG)}, 1)"
+    return {
+        "object": f"(CASE WHEN {lit} THEN {_lexical(v)} ELSE {_resolve(v)} END)",
+        "object_kind": (
+            f"(CASE WHEN {v} IS NULL THEN CAST(NULL AS STRING) WHEN {lit} THEN 'literal' "
+            f"WHEN startswith({v}, '_:') THEN 'bnode' ELSE 'iri' END)"
+        ),
+        "datatype": f"(CASE WHEN {lit} AND {dtype_tok} != '' THEN {_resolve(dtype_tok)} END)",
+        "lang": f"(CASE WHEN {lit} AND {lang} != '' THEN {lang} END)",
+    }
+
+
+def _nested_sql(col: str) -> str:
+    """SQL for the array of nested annotations found in ``col``."""
+    pattern = _q(rf"Annotation\(\s*({TERM})\s+({VALUE})\s*\)")
+    vs = _value_sql("x.v")
+    one = (
+        f"named_struct('predicate', {_resolve('x.p')}, 'object', {vs['object']}, "
+        f"'object_kind', {vs['object_kind']}, 'datatype', {vs['datatype']}, 'lang', {vs['lang']})"
+    )
+    zipped = (
+        f"arrays_zip(regexp_extract_all({col}, {pattern}, 1), regexp_extract_all({col}, {pattern}, 2))"
+    )
+    return (
+        f"(CASE WHEN {col} = '' THEN CAST(array() AS array<{NESTED.simpleString()}>) ELSE "
+        f"transform(transform({zipped}, z -> named_struct('p', z['0'], 'v', z['1'])), x -> {one}) END)"
     )
-    dtype_token = F.regexp_extract(value, r'"\^\^(\S+)$', 1)
-    lang = F.regexp_extract(value, r'"@([A-Za-z][A-Za-z0-9-]*)$', 1)
-    obj = F.when(is_literal, lexical).otherwise(_resolve(value, declared))
-    kind = F.when(is_literal, F.lit("literal")).when(
-        value.startswith("_:"), F.lit("bnode")
-    ).otherwise(F.lit("iri"))
-    datatype = F.when(is_literal & (dtype_token != ""), _resolve(dtype_token, declared))
-    lang_col = F.when(is_literal & (lang != ""), lang)
-    return obj, kind, datatype, lang_col
-
-
-def _nested_annotations(annots: Column, declared: Column) -> Column:
-    """Array of struct(predicate, object, object_kind, datatype, lang)."""
-    pattern = rf"Annotation\(\s*({TERM})\s+({VALUE})\s*\)"
-    props = F.regexp_extract_all(annots, F.lit(pattern), 1)
-    values = F.regexp_extract_all(annots, F.lit(pattern), 2)
-    pairs = F.arrays_zip(props.alias("p"), values.alias("v"))
-
-    def one(x: Column) -> Column:
-        obj, kind, dtype, lang = _value_parts(x["v"], declared)
-        return F.struct(
-            _resolve(x["p"], declared).alias("predicate"),
-            obj.alias("object"),
-            kind.alias("object_kind"),
-            dtype.alias("datatype"),
-            lang.alias("lang"),
-        )
 
-    return F.transform(pairs, one)
+
+# Patterns over the body of an axiom (inside its outer brackets, after any
+# leading axiom annotations).
+_HEAD = r"^\s*([A-Za-z]+)\((.*)\)\s*$"
+_LEAD = rf"^\s*((?:{NESTED_ANNOTATION}\s*)*)(.*?)\s*$"
+_ONTOLOGY = r"^\s*Ontology\(\s*(<[^<>\s]*>)?\s*(<[^<>\s]*>)?\s*$"
+_TOP_ANNOTATION = rf"^\s*Annotation\(\s*({TERM})\s+({VALUE})\s*\)\s*$"
+_DECL = rf"^(Class|ObjectProperty|AnnotationProperty|DataProperty|NamedIndividual|Datatype)\(\s*({TERM})\s*\)$"
+_ANN = rf"^({TERM})\s+({TERM})\s+({VALUE})$"
+_PAIR = rf"^({TERM})\s+({TERM})$"
+_LEFT_EXPR = rf"^({TERM})\s+(.+)$"
+_SOME_ONLY = rf"^{SOME}$"
+_INTER = r"^ObjectIntersectionOf\((.*)\)$"
+_DISJOINT = rf"^{TERM}(?:\s+{TERM})+$"
+_FIRST = rf"^({TERM})"
+_SECOND = rf"^{TERM}\s+({TERM})"
 
 
 def parse_axiom_lines(lines: DataFrame, max_sources: int = 10_000) -> DataFrame:
     """Parse functional-syntax lines into the ``axioms`` table (see module doc).
 
     ``lines`` has columns ``source``, ``line_no`` and ``text``. Repeated
-    lines of a source count once, under their first line number.
+    lines of a source count once, under their first line number. The work
+    is staged: split each line into keyword and body, classify it, pull out
+    the raw name and value tokens of its kind, then resolve the tokens. The
+    stages are SQL expressions, so building the plan costs a handful of
+    calls into the JVM whatever the size of the expressions.
     """
     distinct = distinct_lines(lines)
     maps = _source_prefix_maps(distinct, max_sources)
-    text = F.col("text")
-    declared = F.col("declared")
-
-    head = r"^\s*([A-Za-z]+)\((.*)\)\s*$"
-    keyword = F.regexp_extract(text, head, 1)
-    inner = F.regexp_extract(text, head, 2)
-    # Leading axiom annotations, then the body.
-    lead = rf"^\s*((?:{NESTED_ANNOTATION}\s*)*)(.*?)\s*$"
-    annots = F.regexp_extract(inner, lead, 1)
-    body = F.regexp_extract(inner, lead, 2)
-
-    ont = r"^\s*Ontology\(\s*(<[^<>\s]*>)?\s*(<[^<>\s]*>)?\s*$"
-
-    staged = (
-        distinct.join(maps, "source", "left")
-        .withColumn("keyword", F.when(text.rlike(head) & _balanced(text), keyword))
-        .withColumn("inner", inner)
-        .withColumn("annots", annots)
-        .withColumn("body", body)
-        .withColumn("is_ontology", text.rlike(ont))
+    q = _q
+    keywords = ", ".join(f"'{kw}'" for kw in ["Prefix", "Ontology", "Annotation", *AXIOM_KEYWORDS])
+
+    s1 = distinct.join(maps, "source", "left").selectExpr(
+        "source", "line_no", "text", "declared",
+        f"CASE WHEN text RLIKE {q(_HEAD)} AND {_balanced('text')} THEN regexp_extract(text, {q(_HEAD)}, 1) END AS keyword",
+        f"regexp_extract(text, {q(_HEAD)}, 2) AS inner",
+    ).selectExpr(
+        "*",
+        f"regexp_extract(inner, {q(_LEAD)}, 1) AS annots",
+        f"regexp_extract(inner, {q(_LEAD)}, 2) AS body",
     )
 
-    k = F.col("keyword")
-    b = F.col("body")
-
-    # Declarations.
-    decl = rf"^(Class|ObjectProperty|AnnotationProperty|DataProperty|NamedIndividual|Datatype)\(\s*({TERM})\s*\)$"
-    # Annotation assertions: property subject value.
-    ann = rf"^({TERM})\s+({TERM})\s+({VALUE})$"
-    # Two named terms.
-    pair = rf"^({TERM})\s+({TERM})$"
-    # Class axioms: named left side, then an expression.
-    left_expr = rf"^({TERM})\s+(.+)$"
-    some_only = rf"^{SOME}$"
-    inter = r"^ObjectIntersectionOf\((.*)\)$"
-    # Ontology-level annotations (header lines).
-    top_ann = rf"^\s*Annotation\(\s*({TERM})\s+({VALUE})\s*\)\s*$"
-
-    ann_value = F.regexp_extract(b, ann, 3)
-    a_obj, a_kind, a_dtype, a_lang = _value_parts(ann_value, declared)
-    h_value = F.regexp_extract(text, top_ann, 2)
-    h_obj, h_kind, h_dtype, h_lang = _value_parts(h_value, declared)
-
-    expr = F.regexp_extract(b, left_expr, 2)
-    expr_inter = F.regexp_extract(expr, inter, 1)
-    items = F.regexp_extract_all(expr_inter, F.lit(ITEM), 0)
-    conjuncts = F.transform(
-        items,
-        lambda it: F.struct(
-            F.when(it.startswith("ObjectSomeValuesFrom("), _resolve(F.regexp_extract(it, SOME, 1), declared)).alias("property"),
-            F.when(it.startswith("ObjectSomeValuesFrom("), _resolve(F.regexp_extract(it, SOME, 2), declared))
-            .otherwise(_resolve(it, declared))
-            .alias("filler"),
-        ),
-    )
-    # Class names inside an expression: every name token except those in a
-    # property position of a restriction.
-    expr_no_props = F.regexp_replace(
-        _mask_literals(expr), rf"Object(?:Some|All)ValuesFrom\(\s*{TERM}", "(("
+    kind = f"""CASE
+        WHEN text RLIKE {q(_ONTOLOGY)} THEN 'ontology'
+        WHEN text RLIKE {q(_TOP_ANNOTATION)} THEN 'ontology_annotation'
+        WHEN keyword = 'Declaration' AND body RLIKE {q(_DECL)} THEN 'declaration'
+        WHEN keyword = 'AnnotationAssertion' AND body RLIKE {q(_ANN)} THEN 'annotation'
+        WHEN keyword = 'SubClassOf' AND body RLIKE {q(_LEFT_EXPR)} THEN 'subclass'
+        WHEN keyword = 'EquivalentClasses' AND body RLIKE {q(_LEFT_EXPR)} THEN 'equivalent'
+        WHEN keyword = 'ObjectPropertyDomain' AND body RLIKE {q(_PAIR)} THEN 'domain'
+        WHEN keyword = 'SubObjectPropertyOf' AND body RLIKE {q(_PAIR)} THEN 'subproperty'
+        WHEN keyword = 'DisjointClasses' AND body RLIKE {q(_DISJOINT)} THEN 'disjoint'
+        WHEN keyword IS NOT NULL AND keyword != '' AND keyword NOT IN ({keywords}) THEN 'other'
+        END"""
+    s2 = s1.selectExpr("source", "line_no", "text", "declared", "annots", "body", f"{kind} AS kind").filter(
+        "kind IS NOT NULL"
     )
-    expr_names = F.filter(
-        F.regexp_extract_all(expr_no_props, F.lit(rf"({TERM})"), 1),
-        lambda t: ~t.rlike(r"^Object[A-Za-z]+$|^$"),
-    )
-    expr_terms = F.transform(expr_names, lambda t: _resolve(t, declared))
-
-    is_ann = (k == "AnnotationAssertion") & b.rlike(ann)
-    is_decl = (k == "Declaration") & b.rlike(decl)
-    is_class_axiom = k.isin("SubClassOf", "EquivalentClasses") & b.rlike(left_expr)
-    named_rhs = expr.rlike(rf"^{TERM}$")
-    some_rhs = expr.rlike(some_only)
-    inter_rhs = expr.rlike(inter) & (
-        F.regexp_replace(expr_inter, ITEM, "").rlike(r"^\s*$")
-    )
-    is_pair = k.isin("ObjectPropertyDomain", "SubObjectPropertyOf") & b.rlike(pair)
-    is_disjoint = (k == "DisjointClasses") & b.rlike(rf"^{TERM}(?:\s+{TERM})+$")
-    is_header_ann = text.rlike(top_ann)
-
-    kind = (
-        F.when(F.col("is_ontology"), F.lit("ontology"))
-        .when(is_header_ann, F.lit("ontology_annotation"))
-        .when(is_decl, F.lit("declaration"))
-        .when(is_ann, F.lit("annotation"))
-        .when((k == "SubClassOf") & is_class_axiom, F.lit("subclass"))
-        .when((k == "EquivalentClasses") & is_class_axiom, F.lit("equivalent"))
-        .when((k == "ObjectPropertyDomain") & is_pair, F.lit("domain"))
-        .when((k == "SubObjectPropertyOf") & is_pair, F.lit("subproperty"))
-        .when(is_disjoint, F.lit("disjoint"))
-        .when(k.isNotNull() & (k != "") & ~k.isin("Prefix", *AXIOM_KEYWORDS.keys()), F.lit("other"))
-    )
-
-    ont_iri = F.regexp_extract(text, ont, 1)
-    ont_version = F.regexp_extract(text, ont, 2)
-    first = F.regexp_extract(b, rf"^({TERM})", 1)
-    second = F.regexp_extract(b, pair, 2)
 
-    subject = (
-        F.when(F.col("kind") == "ontology", _resolve(ont_iri, declared))
-        .when(F.col("kind") == "declaration", _resolve(F.regexp_extract(b, decl, 2), declared))
-        .when(F.col("kind") == "annotation", _resolve(F.regexp_extract(b, ann, 2), declared))
-        .when(F.col("kind").isin("subclass", "equivalent", "domain", "subproperty", "disjoint"), _resolve(first, declared))
-    )
-    predicate = (
-        F.when(F.col("kind") == "declaration", F.regexp_extract(b, decl, 1))
-        .when(F.col("kind") == "annotation", _resolve(F.regexp_extract(b, ann, 1), declared))
-        .when(F.col("kind") == "ontology_annotation", _resolve(F.regexp_extract(text, top_ann, 1), declared))
-        .when(F.col("kind").isin("subclass", "equivalent") & some_rhs, _resolve(F.regexp_extract(expr, some_only, 1), declared))
-    )
-    is_cls = F.col("kind").isin("subclass", "equivalent")
-    obj = (
-        F.when(F.col("kind") == "ontology", F.when(ont_version != "", _resolve(ont_version, declared)))
-        .when(F.col("kind") == "annotation", a_obj)
-        .when(F.col("kind") == "ontology_annotation", h_obj)
-        .when(is_cls & named_rhs, _resolve(expr, declared))
-        .when(is_cls & some_rhs, _resolve(F.regexp_extract(expr, some_only, 2), declared))
-        .when(F.col("kind").isin("domain", "subproperty"), _resolve(second, declared))
-        .when(F.col("kind") == "disjoint", _resolve(F.regexp_extract(b, rf"^{TERM}\s+({TERM})", 1), declared))
-    )
-    object_kind = (
-        F.when(F.col("kind") == "annotation", a_kind)
-        .when(F.col("kind") == "ontology_annotation", h_kind)
-        .when(is_cls & named_rhs, F.lit("iri"))
-        .when(is_cls & some_rhs, F.lit("some"))
-        .when(is_cls & inter_rhs, F.lit("intersection"))
-        .when(is_cls, F.lit("expression"))
-        .when(F.col("kind").isin("domain", "subproperty", "disjoint", "ontology"), F.lit("iri"))
-    )
-    datatype = F.when(F.col("kind") == "annotation", a_dtype).when(
-        F.col("kind") == "ontology_annotation", h_dtype
+    cls = "kind IN ('subclass', 'equivalent')"
+    s3 = s2.selectExpr(
+        "source", "line_no", "text", "declared", "annots", "kind", "body",
+        f"""CASE WHEN kind = 'ontology' THEN regexp_extract(text, {q(_ONTOLOGY)}, 1)
+            WHEN kind = 'declaration' THEN regexp_extract(body, {q(_DECL)}, 2)
+            WHEN kind = 'annotation' THEN regexp_extract(body, {q(_ANN)}, 2)
+            WHEN kind IN ('subclass', 'equivalent', 'domain', 'subproperty', 'disjoint')
+              THEN regexp_extract(body, {q(_FIRST)}, 1) END AS t_subject""",
+        f"""CASE WHEN kind = 'declaration' THEN regexp_extract(body, {q(_DECL)}, 1)
+            WHEN kind = 'annotation' THEN regexp_extract(body, {q(_ANN)}, 1)
+            WHEN kind = 'ontology_annotation' THEN regexp_extract(text, {q(_TOP_ANNOTATION)}, 1) END AS t_predicate""",
+        f"""CASE WHEN kind = 'ontology' THEN nullif(regexp_extract(text, {q(_ONTOLOGY)}, 2), '')
+            WHEN kind = 'annotation' THEN regexp_extract(body, {q(_ANN)}, 3)
+            WHEN kind = 'ontology_annotation' THEN regexp_extract(text, {q(_TOP_ANNOTATION)}, 2)
+            WHEN kind IN ('domain', 'subproperty') THEN regexp_extract(body, {q(_PAIR)}, 2)
+            WHEN kind = 'disjoint' THEN regexp_extract(body, {q(_SECOND)}, 1) END AS t_value""",
+        f"CASE WHEN {cls} THEN regexp_extract(body, {q(_LEFT_EXPR)}, 2) END AS expr",
     )
-    lang = F.when(F.col("kind") == "annotation", a_lang).when(
-        F.col("kind") == "ontology_annotation", h_lang
-    )
-    empty_conj = F.array().cast(T.ArrayType(CONJUNCT))
-    empty_terms = F.array().cast(T.ArrayType(T.StringType()))
-    conj = F.when(is_cls & inter_rhs, conjuncts).otherwise(empty_conj)
-    terms = (
-        F.when(is_cls, expr_terms)
-        .when(F.col("kind") == "disjoint", F.transform(F.regexp_extract_all(b, F.lit(rf"({TERM})"), 1), lambda t: _resolve(t, declared)))
-        .otherwise(empty_terms)
+
+    s4 = s3.selectExpr(
+        "*",
+        f"""CASE WHEN expr RLIKE {q('^' + TERM + '$')} THEN 'iri'
+            WHEN expr RLIKE {q(_SOME_ONLY)} THEN 'some'
+            WHEN expr RLIKE {q(_INTER)}
+              AND regexp_replace(regexp_extract(expr, {q(_INTER)}, 1), {q(ITEM)}, '') RLIKE {q(r'^\s*$')}
+              THEN 'intersection'
+            WHEN expr IS NOT NULL THEN 'expression' END AS shape""",
     )
-    annotations = F.when(
-        F.col("kind").isin("annotation", "subclass", "equivalent", "domain", "subproperty", "disjoint", "declaration"),
-        _nested_annotations(F.col("annots"), declared),
-    ).otherwise(F.array().cast(T.ArrayType(NESTED)))
 
-    obo = F.coalesce(F.try_element_at(declared, F.lit("obo")), F.lit(config.OBO_BASE))
+    v = _value_sql("t_value")
+    items = f"regexp_extract_all(regexp_extract(expr, {q(_INTER)}, 1), {q(ITEM)}, 0)"
+    some1 = f"regexp_extract(it, {q(SOME)}, 1)"
+    some2 = f"regexp_extract(it, {q(SOME)}, 2)"
+    conjuncts = (
+        f"transform({items}, it -> named_struct("
+        f"'property', CASE WHEN startswith(it, 'ObjectSomeValuesFrom(') THEN {_resolve(some1)} END, "
+        f"'filler', CASE WHEN startswith(it, 'ObjectSomeValuesFrom(') THEN {_resolve(some2)} ELSE {_resolve('it')} END))"
+    )
+    no_props = f"regexp_replace({_mask_literals('expr')}, {q(rf'Object(?:Some|All)ValuesFrom\(\s*{TERM}')}, '((')"
+    names = f"filter(regexp_extract_all({no_props}, {q('(' + TERM + ')')}, 1), t -> NOT t RLIKE {q('^[A-Z][A-Za-z]+$')})"
+    disjoint_terms = f"regexp_extract_all(body, {q('(' + TERM + ')')}, 1)"
+    some_prop = _resolve(f"regexp_extract(expr, {q(_SOME_ONLY)}, 1)")
+    some_filler = _resolve(f"regexp_extract(expr, {q(_SOME_ONLY)}, 2)")
 
-    return (
-        staged.withColumn("kind", kind)
-        .filter(F.col("kind").isNotNull())
-        .select(
-            "source",
-            "line_no",
-            "text",
-            "kind",
-            subject.alias("subject"),
-            predicate.alias("predicate"),
-            obj.alias("object"),
-            object_kind.alias("object_kind"),
-            datatype.alias("datatype"),
-            lang.alias("lang"),
-            conj.alias("conjuncts"),
-            terms.alias("expr_terms"),
-            annotations.alias("annotations"),
-            obo.alias("obo"),
-        )
+    return s4.selectExpr(
+        "source",
+        "line_no",
+        "text",
+        "kind",
+        f"{_resolve('t_subject')} AS subject",
+        f"""CASE WHEN kind = 'declaration' THEN t_predicate
+            WHEN {cls} AND shape = 'some' THEN {some_prop}
+            ELSE {_resolve('t_predicate')} END AS predicate""",
+        f"""CASE WHEN {cls} AND shape = 'iri' THEN {_resolve('expr')}
+            WHEN {cls} AND shape = 'some' THEN {some_filler}
+            WHEN {cls} THEN CAST(NULL AS STRING)
+            ELSE {v['object']} END AS object""",
+        f"""CASE WHEN {cls} THEN shape
+            WHEN kind IN ('domain', 'subproperty', 'disjoint', 'ontology') AND t_value IS NOT NULL THEN 'iri'
+            ELSE {v['object_kind']} END AS object_kind""",
+        f"CASE WHEN NOT {cls} THEN {v['datatype']} END AS datatype",
+        f"CASE WHEN NOT {cls} THEN {v['lang']} END AS lang",
+        f"""CASE WHEN {cls} AND shape = 'intersection' THEN {conjuncts}
+            ELSE CAST(array() AS {T.ArrayType(CONJUNCT).simpleString()}) END AS conjuncts""",
+        f"""CASE WHEN {cls} THEN transform({names}, t -> {_resolve('t')})
+            WHEN kind = 'disjoint' THEN transform({disjoint_terms}, t -> {_resolve('t')})
+            ELSE CAST(array() AS array<string>) END AS expr_terms""",
+        f"{_nested_sql('annots')} AS annotations",
+        f"coalesce(try_element_at(declared, 'obo'), '{config.OBO_BASE}') AS obo",
     )
 
 

@@ -8,8 +8,6 @@ scans prune columns and push filters into the Parquet reader).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -60,20 +58,32 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The source tables of one snapshot, read lazily with declared schemas."""
+    """The source tables of one snapshot, read lazily with declared schemas.
+
+    ``overrides`` replaces named tables with derived DataFrames, so a whole
+    job can run over a filtered snapshot (for example an older release that
+    only knows the entities accessioned before a date).
+    """
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str, overrides: dict[str, DataFrame] | None = None):
+        self.spark = spark
+        self.location = location
+        self.overrides = dict(overrides or {})
+
+    def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
+        return read_table(self.spark, self.location, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.location, name)
+            return self.table(name)
         raise AttributeError(name)
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.location, name)
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """A copy of this snapshot with table ``name`` replaced by ``df``."""
+        return Tables(self.spark, self.location, {**self.overrides, name: df})
 
 
 def read_tables(spark: SparkSession, location: str) -> Tables:
