@@ -19,32 +19,34 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def split_hot_keys(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    hot_rows: int,
-    max_hot_keys: int = 10_000,
-) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``key`` that tolerates skew.
+def hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int = 10_000) -> DataFrame | None:
+    """Keys of ``df`` holding at least ``hot_rows`` rows, or None when there are none.
 
-    Keys holding at least ``hot_rows`` rows of ``big`` are found with one
-    aggregation (partial counts per task, then one row per key). Their rows
-    are joined against a broadcast of the matching ``small`` rows, so a key
-    holding a third of all rows is spread over every task that read it;
-    the remaining keys go through an ordinary shuffle join. The hot-key set
-    is bounded by ``max_hot_keys`` (checked), and ``small`` must be unique
-    on ``key`` for the broadcast side to stay that small.
+    One aggregation (partial counts inside each task, then one row per key)
+    finds them. The set is returned for broadcast only when it has at most
+    ``max_hot_keys`` keys (checked); a larger set returns None and the joins
+    fall back to Spark's adaptive skew handling.
     """
-    hot = big.groupBy(key).count().filter(F.col("count") >= hot_rows).select(key)
+    hot = df.groupBy(key).count().filter(F.col("count") >= hot_rows).select(key)
     n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0:
-        return big.join(small, key)
-    if n_hot > max_hot_keys:
-        # Too many heavy keys to broadcast: rely on adaptive skew handling.
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return None
+    return F.broadcast(hot)
+
+
+def split_hot_keys(big: DataFrame, small: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+    """Inner equi-join of ``big`` and ``small`` on ``key`` that tolerates skew.
+
+    Rows of ``big`` whose key is in ``hot`` (see :func:`hot_keys`) are joined
+    against a broadcast of the matching ``small`` rows, so a key holding a
+    third of all rows is spread over every task that read it instead of
+    landing on one reducer; the other keys go through an ordinary shuffle
+    join. ``small`` must be unique on ``key`` so that its hot part is as
+    small as the hot-key set.
+    """
+    if hot is None:
         return big.join(small, key)
-    hot_b = F.broadcast(hot)
-    small_hot = F.broadcast(small.join(hot_b, key, "left_semi"))
-    hot_part = big.join(hot_b, key, "left_semi").join(small_hot, key)
-    cold_part = big.join(hot_b, key, "left_anti").join(small, key)
+    small_hot = F.broadcast(small.join(hot, key, "left_semi"))
+    hot_part = big.join(hot, key, "left_semi").join(small_hot, key)
+    cold_part = big.join(hot, key, "left_anti").join(small, key)
     return hot_part.unionByName(cold_part)

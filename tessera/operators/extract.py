@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tessera import config
 from tessera.functions.arrays import sorted_set
-from tessera.functions.joins import checked_broadcast, split_hot_keys
+from tessera.functions.joins import checked_broadcast, hot_keys, split_hot_keys
 from tessera.sources.tables import Tables
 
 # Bound on dimension tables broadcast to every task (vocabulary sized).
@@ -90,9 +90,23 @@ def typed_links(
     )
 
 
+EXTRACT_RELATIONS = (config.PARTIALLY_PRODUCED_BY, config.ASSOCIATED_WITH, config.PRODUCED_BY, *config.TOOL_RELATIONS)
+
+
+def _links(db: Tables, relations: Iterable[str]) -> DataFrame:
+    """Typed links of ``db`` using one size-checked relation lookup per snapshot."""
+    rel = list(relations)
+    lookup = db.memo("relation_types", lambda: relation_types(db.cvterm, EXTRACT_RELATIONS))
+    if not set(rel) <= set(EXTRACT_RELATIONS):
+        lookup = relation_types(db.cvterm, rel)
+    return db.feature_relationship.join(lookup.filter(F.col("relation").isin(rel)), "type_id").select(
+        "feature_relationship_id", "subject_id", "object_id", "relation"
+    )
+
+
 def combination_memberships(db: Tables) -> DataFrame:
     """Distinct live combination -> live allele pairs over ``partially_produced_by``."""
-    links = typed_links(db.feature_relationship, db.cvterm, [config.PARTIALLY_PRODUCED_BY])
+    links = _links(db, [config.PARTIALLY_PRODUCED_BY])
     combos = live_features(db.feature, config.COMBINATION).select(
         F.col("feature_id").alias("subject_id"), F.col("uniquename").alias("combo_uniquename")
     )
@@ -135,6 +149,10 @@ def tool_vocabulary_terms(db: Tables, vocabulary: str = config.TOOL_VOCABULARY_D
     The cvterm -> dbxref -> xref_db snowflake is vocabulary sized, so it is
     reduced to ``cvterm_id -> term`` and broadcast after a size check.
     """
+    return db.memo(f"tool_vocabulary_terms:{vocabulary}", lambda: _tool_vocabulary_terms(db, vocabulary))
+
+
+def _tool_vocabulary_terms(db: Tables, vocabulary: str) -> DataFrame:
     db_ids = db.xref_db.filter(F.col("name") == vocabulary).select("db_id")
     terms = (
         db.dbxref.join(F.broadcast(db_ids), "db_id")
@@ -160,6 +178,19 @@ def _tools_with_terms(db: Tables) -> DataFrame:
     return tools.join(terms, "object_id")
 
 
+def hot_tools(db: Tables, hot_link_rows: int = HOT_LINK_ROWS) -> DataFrame:
+    """Tools that are the object of at least ``hot_link_rows`` tool links.
+
+    Counted once per snapshot with partial aggregation; the result is
+    bounded (checked) before it is broadcast by the tool joins.
+    """
+    def build() -> DataFrame:
+        links = _links(db, config.TOOL_RELATIONS)
+        return hot_keys(links, "object_id", hot_link_rows)
+
+    return db.memo(f"hot_tools:{hot_link_rows}", build)
+
+
 def _tool_links_to_terms(db: Tables, links: DataFrame, hot_link_rows: int = HOT_LINK_ROWS) -> DataFrame:
     """Join ``links(subject_id, object_id)`` to live tools with terms.
 
@@ -170,13 +201,13 @@ def _tool_links_to_terms(db: Tables, links: DataFrame, hot_link_rows: int = HOT_
     tools_per_key = tools.groupBy("object_id").agg(
         F.collect_list(F.struct("tool_id", "term")).alias("tt")
     )
-    joined = split_hot_keys(links.distinct(), tools_per_key, "object_id", hot_link_rows)
+    joined = split_hot_keys(links.distinct(), tools_per_key, "object_id", hot_tools(db, hot_link_rows))
     return joined.select("subject_id", F.inline("tt")).distinct()
 
 
 def direct_allele_tools(db: Tables, hot_link_rows: int = HOT_LINK_ROWS) -> DataFrame:
     """Distinct ``subject_id, tool_id, term`` over a direct tool relation."""
-    links = typed_links(db.feature_relationship, db.cvterm).select("subject_id", "object_id")
+    links = _links(db, config.TOOL_RELATIONS).select("subject_id", "object_id")
     return _tool_links_to_terms(db, links, hot_link_rows)
 
 
@@ -186,14 +217,13 @@ def indirect_allele_tools(db: Tables, hot_link_rows: int = HOT_LINK_ROWS) -> Dat
     The middle nodes may be obsolete or of any kind. Each hop is reduced to
     distinct pairs before the next join.
     """
-    fr, cv = db.feature_relationship, db.cvterm
-    assoc = typed_links(fr, cv, [config.ASSOCIATED_WITH]).select(
+    assoc = _links(db, [config.ASSOCIATED_WITH]).select(
         "subject_id", F.col("object_id").alias("mid1")
     ).distinct()
-    produced = typed_links(fr, cv, [config.PRODUCED_BY]).select(
+    produced = _links(db, [config.PRODUCED_BY]).select(
         F.col("subject_id").alias("mid1"), F.col("object_id").alias("mid2")
     ).distinct()
-    tool_links = typed_links(fr, cv).select(
+    tool_links = _links(db, config.TOOL_RELATIONS).select(
         F.col("subject_id").alias("mid2"), "object_id"
     ).distinct()
     path = (
@@ -304,7 +334,7 @@ def extract_expression_alleles(db: Tables) -> DataFrame:
     ).join(
         db.feature_expression.select(F.col("feature_id").alias("subject_id")), "subject_id", "left_semi"
     )
-    links = typed_links(db.feature_relationship, db.cvterm, [config.ASSOCIATED_WITH]).select(
+    links = _links(db, [config.ASSOCIATED_WITH]).select(
         "subject_id", F.col("object_id").alias("feature_id")
     ).join(expressed, "subject_id", "left_semi")
     alleles = live_features(db.feature, config.ALLELE, "starts")

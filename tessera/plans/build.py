@@ -22,6 +22,7 @@ from tessera import config
 from tessera.operators import curate as C
 from tessera.operators import extract as X
 from tessera.operators import template as TPL
+from tessera.functions.fixpoint import cut
 from tessera.operators.hierarchy import descendants, named_subclass_edges
 from tessera.sources.axiom_lines import parse_axiom_lines
 from tessera.sources.keys import clean_keys
@@ -31,8 +32,13 @@ TOOL_VOCABULARY_SOURCE = "cv_mirror"
 
 
 def vocabulary_axioms(db: Tables) -> DataFrame:
-    """The parsed ``owl_line`` vocabulary files."""
-    return parse_axiom_lines(db.owl_line)
+    """The parsed ``owl_line`` vocabulary files, materialised once.
+
+    Parsing is a wide, regex-heavy projection; storing its result in the
+    checkpoint folder keeps it out of every downstream plan, so reports that
+    join the axioms with themselves read stored rows instead of re-parsing.
+    """
+    return cut(parse_axiom_lines(db.owl_line))
 
 
 def tool_subtree_terms(
@@ -60,13 +66,22 @@ def extra_keys(db: Tables) -> DataFrame:
     return clean_keys(db.extra_key, "line")
 
 
-def extracts(db: Tables) -> dict[str, DataFrame]:
-    """The three extracts of one snapshot."""
-    return {
+def extracts(db: Tables, materialise: bool = False) -> dict[str, DataFrame]:
+    """The three extracts of one snapshot.
+
+    With ``materialise``, each extract is stored once in the checkpoint
+    folder: curation reads the combination extract in several branches
+    (rules, quarantine, clean-up), and reading stored rows is cheaper than
+    recomputing its joins in each of them.
+    """
+    out = {
         "combinations": X.extract_combinations(db),
         "expression_alleles": X.extract_expression_alleles(db),
         "listed_alleles": X.extract_listed_alleles(db, extra_keys(db)),
     }
+    if materialise:
+        out = {k: cut(v) for k, v in out.items()}
+    return out
 
 
 def curate(
@@ -87,8 +102,8 @@ def curate(
 
 def curated(db: Tables) -> dict[str, DataFrame]:
     """Extract and curate one snapshot."""
-    ex = extracts(db)
-    terms = tool_subtree_terms(vocabulary_axioms(db))
+    ex = extracts(db, materialise=True)
+    terms = cut(tool_subtree_terms(vocabulary_axioms(db)))
     return curate(ex["combinations"], ex["expression_alleles"], ex["listed_alleles"], terms)
 
 

@@ -70,6 +70,17 @@ class Tables:
         self.spark = spark
         self.location = location
         self.overrides = dict(overrides or {})
+        self._memo: dict[str, object] = {}
+
+    def memo(self, key: str, build):
+        """Build a derived value once per snapshot object and reuse it.
+
+        Used for lookups whose construction runs a small job (a size check
+        before a broadcast, a hot-key count), so one query plans them once.
+        """
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:

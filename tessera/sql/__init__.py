@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``<name>.sql`` file computes the result of the job of the same name
+over the source tables registered as views under their table names. The
+tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """``{job name: SQL text}`` for every statement in this package."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))
