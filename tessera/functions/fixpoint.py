@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,6 +53,7 @@ def semi_naive(
     step: Callable[[DataFrame, DataFrame], DataFrame],
     key: list[str],
     max_rounds: int = 200,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """Grow ``seed`` to a fixpoint.
 
@@ -60,18 +62,27 @@ def semi_naive(
     already known are dropped. Returns every row found, seed included.
     Raises :class:`FixpointError` after ``max_rounds`` rounds.
 
-    Each round writes only its new rows to the checkpoint folder; the known
-    set is the union of those checkpointed pieces, so no round rewrites
-    what earlier rounds found.
+    Each round runs one job: the new rows are persisted and counted. Every
+    ``checkpoint_every`` rounds the new rows are written to the reliable
+    checkpoint folder instead, which cuts the lineage, so a lost executor
+    recomputes at most a few rounds and plans never grow with the depth.
+    The known set is the union of the per-round pieces, so no round
+    rewrites what earlier rounds found.
     """
     first = cut(seed.dropDuplicates(key))
     parts = [first]
     delta = first
-    for _ in range(max_rounds):
+    for i in range(1, max_rounds + 1):
         known = _union(parts)
         cand = step(delta, known).dropDuplicates(key)
-        new = cut(cand.join(known.select(*key), key, "left_anti"))
-        if new.isEmpty():
+        new = cand.join(known.select(*key), key, "left_anti")
+        if i % checkpoint_every == 0:
+            new = cut(new)
+            empty = new.isEmpty()
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+            empty = new.count() == 0
+        if empty:
             return known
         parts.append(new)
         delta = new

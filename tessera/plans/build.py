@@ -29,6 +29,9 @@ from tessera.sources.keys import clean_keys
 from tessera.sources.tables import Tables
 
 TOOL_VOCABULARY_SOURCE = "cv_mirror"
+# Derived values that depend only on the vocabulary tables, shared between
+# snapshots that differ in their feature rows.
+VOCABULARY_MEMOS = ("vocabulary_axioms", "tool_subtree_terms", "relation_types", "tool_vocabulary_terms:FBcv")
 
 
 def vocabulary_axioms(db: Tables) -> DataFrame:
@@ -38,7 +41,7 @@ def vocabulary_axioms(db: Tables) -> DataFrame:
     checkpoint folder keeps it out of every downstream plan, so reports that
     join the axioms with themselves read stored rows instead of re-parsing.
     """
-    return cut(parse_axiom_lines(db.owl_line))
+    return db.memo("vocabulary_axioms", lambda: cut(parse_axiom_lines(db.owl_line)))
 
 
 def tool_subtree_terms(
@@ -103,7 +106,7 @@ def curate(
 def curated(db: Tables) -> dict[str, DataFrame]:
     """Extract and curate one snapshot."""
     ex = extracts(db, materialise=True)
-    terms = cut(tool_subtree_terms(vocabulary_axioms(db)))
+    terms = db.memo("tool_subtree_terms", lambda: cut(tool_subtree_terms(vocabulary_axioms(db))))
     return curate(ex["combinations"], ex["expression_alleles"], ex["listed_alleles"], terms)
 
 
@@ -121,4 +124,4 @@ def driver_graph(db: Tables) -> tuple[DataFrame, DataFrame]:
 def accessioned_before(db: Tables, cutoff: str) -> Tables:
     """The snapshot as it was before ``cutoff``: later (or undated) features absent."""
     feature = db.feature.filter(F.col("timeaccessioned") < F.to_timestamp(F.lit(cutoff)))
-    return db.with_table("feature", feature)
+    return db.with_table("feature", feature, keep=VOCABULARY_MEMOS)

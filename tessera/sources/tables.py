@@ -92,9 +92,15 @@ class Tables:
             return self.table(name)
         raise AttributeError(name)
 
-    def with_table(self, name: str, df: DataFrame) -> "Tables":
-        """A copy of this snapshot with table ``name`` replaced by ``df``."""
-        return Tables(self.spark, self.location, {**self.overrides, name: df})
+    def with_table(self, name: str, df: DataFrame, keep: tuple[str, ...] = ()) -> "Tables":
+        """A copy of this snapshot with table ``name`` replaced by ``df``.
+
+        Memoised values named in ``keep`` (those that do not depend on the
+        replaced table) are shared with the copy.
+        """
+        out = Tables(self.spark, self.location, {**self.overrides, name: df})
+        out._memo = {k: v for k, v in self._memo.items() if k in keep}
+        return out
 
 
 def read_tables(spark: SparkSession, location: str) -> Tables:
