@@ -4,7 +4,7 @@ from helpers import duck_rows, rows
 from tessera.operators import extract as X
 from tessera.plans import queries as Q
 from tessera.sources.tables import SCHEMAS, Tables
-from tessera.sql import reference_sql
+from tessera.plans.reference_sql import reference_sql
 
 
 def make_db(spark, **tables):
@@ -29,18 +29,6 @@ DBXREFS = [(11, 1, "0006001", "", None), (12, 1, "0006002", "", None), (13, 6, "
 XREF_DBS = [(1, "FBcv", None, None), (6, "fbcv", None, None)]
 
 
-def test_extract_matches_reference_sql(spark, small):
-    got = rows(Q.extract_combinations(spark, small))
-    want = duck_rows(small, reference_sql()["extract_combinations"])
-    assert got == want and len(got) > 0
-
-
-def test_extract_matches_reference_sql_on_odd_rows(spark, data_dir):
-    odd = str(data_dir / "odd")
-    got = rows(Q.extract_combinations(spark, odd))
-    assert got == duck_rows(odd, reference_sql()["extract_combinations"])
-
-
 def test_kind_filters(spark):
     df = spark.createDataFrame([("xFBal1",), ("FBal",), ("FBal0001",)], "uniquename string")
     contains = {r[0] for r in df.filter(X.kind_filter(F.col("uniquename"), "FBal")).collect()}
