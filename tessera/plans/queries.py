@@ -25,7 +25,9 @@ from tessera.operators import extract as X
 from tessera.operators import modules as M
 from tessera.operators import quality as Q
 from tessera.operators import reasoning as R
+from tessera.operators import release as REL
 from tessera.operators import reports as RP
+from tessera.operators.audit import audit_delimited as audit_files
 from tessera.operators import template as TPL
 from tessera.operators.hierarchy import named_subclass_edges, transitive_closure
 from tessera.operators.ranges import overlapping_ranges
@@ -278,6 +280,80 @@ def unsatisfiable_classes(spark: SparkSession, location: str) -> DataFrame:
     return R.unsatisfiable_classes(ax, _closure(ax))
 
 
+def inferred_equivalences(spark: SparkSession, location: str) -> DataFrame:
+    """Named classes above each other without an asserted equivalence."""
+    ax = _ax(spark, location)
+    return R.inferred_equivalences(ax, _closure(ax))
+
+
+def conflict_paths(spark: SparkSession, location: str, n: int = 10) -> DataFrame:
+    """Chains of superclass links explaining up to ``n`` unsatisfiable classes."""
+    ax = _ax(spark, location)
+    return R.conflict_paths(ax, _closure(ax), n)
+
+
+def import_seeds(spark: SparkSession, location: str) -> DataFrame:
+    """``term`` IRIs the driver graph needs from the vocabularies.
+
+    The curated tool-use terms and the allele parent class, given as CURIEs
+    (``FBcv:0006036``), are matched to the declared vocabulary entities
+    whose IRI ends in the OBO form of the CURIE (``<base>FBcv_0006036``).
+    """
+    db = _db(spark, location)
+    curated = B.curated(db)["curated_combinations"]
+    curies = curated.select(F.explode("tool_fbcv").alias("curie")).unionByName(
+        spark.createDataFrame([(config.ALLELE_PARENT,)], "curie string")
+    ).distinct()
+    ax = B.vocabulary_axioms(db)
+    entities = ax.filter(F.col("kind") == "declaration").select(F.col("subject").alias("term"), "obo").distinct()
+    local = F.substring_index(F.col("term"), "/", -1)
+    obo_curie = F.regexp_replace(local, "^([A-Za-z][A-Za-z0-9]*)_", "$1:")
+    named = entities.filter(F.col("term").startswith(F.col("obo"))).select("term", obo_curie.alias("curie"))
+    return named.join(curies, "curie").select("term").distinct()
+
+
+def extract_module(spark: SparkSession, location: str) -> DataFrame:
+    """Vocabulary lines the driver graph depends on (module of its seeds)."""
+    return M.extract_module(_ax(spark, location), import_seeds(spark, location))
+
+
+def subset_members(spark: SparkSession, location: str) -> DataFrame:
+    """Labelled classes per subset."""
+    return RP.subset_members(_ax(spark, location))
+
+
+def merge_axiom_annotations(spark: SparkSession, location: str) -> DataFrame:
+    """Axioms that differ only in annotations merged into one row."""
+    return REL.merge_axiom_annotations(_ax(spark, location)).select(
+        "source", "line_no", "kind", "subject", "predicate", "object", "annotations"
+    )
+
+
+# Default release IRI and the base its dated version IRIs sit under.
+RELEASE_IRI = "https://example.org/ontology/drivers.owl"
+RELEASE_VERSION_BASE = "https://example.org/ontology/releases/"
+
+
+def build_release(
+    spark: SparkSession, location: str, variant: str = "full", release_date: str = "2026-06-30"
+) -> DataFrame:
+    """A release variant of the merged vocabularies, stamped for ``release_date``."""
+    version_iri = f"{RELEASE_VERSION_BASE}{release_date}/drivers.owl"
+    annotations = {REL.VERSION_INFO: release_date, config.DC_TERMS + "date": release_date}
+    out = REL.build_release(
+        _ax(spark, location), variant, RELEASE_IRI, version_iri, annotations,
+        owned_bases=(config.EXTENSION_BASE,), dropped_property=None,
+    )
+    return out.select("kind", "subject", "predicate", "object", "object_kind", "text")
+
+
+def audit_delimited(spark: SparkSession, location: str) -> DataFrame:
+    """Faulty lines of the combination extract written as tab-separated text."""
+    path = _work_dir(spark, location, "audit-tsv")
+    write_delimited(extract_combinations(spark, location), path)
+    return audit_files(spark, [path])
+
+
 def keep_annotation_properties(spark: SparkSession, location: str) -> DataFrame:
     """Axiom lines with annotations kept only for allowed properties."""
     return M.keep_annotation_properties(_ax(spark, location))
