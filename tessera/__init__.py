@@ -18,7 +18,7 @@ Layout:
              reasoning, modules, reports, checks, quality rules, ranges)
   plans      end-to-end jobs chaining the operators (curation, graph
              building, release, rebuild)
-  streaming  notes on incremental use
+  streaming  checks run on vocabulary files as they arrive
 """
 
-__all__ = ["sources", "functions", "operators", "plans"]
+__all__ = ["sources", "functions", "operators", "plans", "streaming"]
