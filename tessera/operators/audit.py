@@ -12,6 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.joins import checked_broadcast
+
+# Bound on the per-file header table that is broadcast to every task.
+MAX_FILES = 1_000_000
+
 
 def audit_delimited(spark: SparkSession, paths: Iterable[str], sep: str = "\t") -> DataFrame:
     """``path, line, problem, fields, expected`` for every faulty line of the files under ``paths``.
@@ -31,7 +36,9 @@ def audit_delimited(spark: SparkSession, paths: Iterable[str], sep: str = "\t")
     )
     fields = raw.select("path", "pos", "line", F.split("line", sep, -1).alias("f"))
     headers = fields.groupBy("path").agg(F.min_by(F.size("f"), F.col("pos")).alias("expected"))
-    body = fields.join(headers, "path")
+    # One row per file: broadcast it (after a size check) so that the lines
+    # of one large file are not all shuffled to a single task.
+    body = fields.join(checked_broadcast(headers, MAX_FILES), "path")
     counted = body.select("path", "line", F.size("f").alias("fields"), "expected", "f")
     wrong_count = counted.filter(F.col("fields") != F.col("expected")).select(
         "path", "line", F.lit("field_count").alias("problem"), "fields", "expected"

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tessera import config
 from tessera.functions.arrays import sorted_set
+from tessera.functions.fixpoint import cut
 from tessera.functions.joins import checked_broadcast, hot_keys, split_hot_keys
 from tessera.sources.tables import Tables
 
@@ -269,7 +270,10 @@ def extract_combinations(db: Tables, hot_link_rows: int = HOT_LINK_ROWS) -> Data
     and empty when there is nothing.
     """
     members = combination_memberships(db)
-    pairs = members.select("combo_uniquename", "allele_uniquename").distinct()
+    # The pairs feed every branch (labels of both sides, tool semi-joins and
+    # the final join); storing them once keeps the link table from being
+    # scanned and joined again by each branch.
+    pairs = cut(members.select("combo_uniquename", "allele_uniquename").distinct())
 
     combos = live_features(db.feature, config.COMBINATION).join(
         pairs.select(F.col("combo_uniquename").alias("uniquename")).distinct(), "uniquename", "left_semi"
