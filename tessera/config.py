@@ -35,9 +35,12 @@ ALLELE_PARENT = "SO:0001023"
 HEMIDRIVER_PROPERTY = "EXT:0000008"
 TEMPLATE_XREF = "FlyBase"
 
-# Bases used to expand template CURIEs into IRIs.
+# Bases used to expand template CURIEs into IRIs: entity reports of the
+# source database, and the namespace of the extension vocabulary (the one
+# its files declare for the ``ext:`` prefix, which holds the combination
+# parent class and the member property).
 ENTITY_BASE = "http://flybase.org/reports/"
-EXTENSION_BASE = "http://purl.obolibrary.org/obo/fbbt/vfb/"
+EXTENSION_BASE = "http://ext.example.org/vocab/"
 OBO_BASE = "http://purl.obolibrary.org/obo/"
 # Prefixes that follow the OBO pattern P:X -> OBO_BASE + P_X.
 OBO_PREFIXES = ("SO", "FBcv", "IAO", "RO")
