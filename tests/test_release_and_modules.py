@@ -157,3 +157,34 @@ def test_audit_finds_width_and_whitespace_faults(spark, scratch):
         ("a.tsv", "3\t three\ttres", "stray_whitespace"),
         ("b.tsv", "2\ttwo\textra", "field_count"),
     }
+
+
+def test_inferred_equivalences_match_brute_force_on_a_random_graph(spark):
+    import random
+
+    rnd = random.Random(11)
+    edges = {(rnd.randrange(15), rnd.randrange(15)) for _ in range(30)}
+    asserted = sorted(edges)[:2]
+    # Made-up lines: random subclass links and two asserted equivalences.
+    text = f"Prefix(obo:=<{OBO}>)\n" + "\n".join(f"SubClassOf(obo:N_{a} obo:N_{b})" for a, b in sorted(edges))
+    text += "\n" + "\n".join(f"EquivalentClasses(obo:N_{a} obo:N_{b})" for a, b in asserted)
+    ax = cut(parse_axiom_lines(lines_df(spark, text)))
+    got = {(r[0], r[1]) for r in inferred_equivalences(ax, closure(ax)).collect()}
+
+    reach = {n: set() for e in edges for n in e}
+    for a in reach:
+        todo = [a]
+        while todo:
+            u = todo.pop()
+            for c, p in edges:
+                if c == u and p not in reach[a]:
+                    reach[a].add(p)
+                    todo.append(p)
+    names = {n: o(f"N_{n}") for n in reach}
+    told = {tuple(sorted((names[a], names[b]))) for a, b in asserted}
+    want = {
+        tuple(sorted((names[a], names[b])))
+        for a in reach for b in reach[a]
+        if a != b and a in reach.get(b, set())
+    } - told
+    assert want and got == want
