@@ -188,3 +188,38 @@ def test_inferred_equivalences_match_brute_force_on_a_random_graph(spark):
         if a != b and a in reach.get(b, set())
     } - told
     assert want and got == want
+
+
+def test_shortest_paths_match_breadth_first_search(spark):
+    import itertools
+    import random
+
+    from tessera.operators.reasoning import _shortest_paths
+
+    rnd = random.Random(5)
+    edges = sorted({(f"n{rnd.randrange(12):02d}", f"n{rnd.randrange(12):02d}") for _ in range(28)})
+    nodes = sorted({n for e in edges for n in e})
+    targets = [(a, b) for a, b in itertools.product(nodes[:4], nodes) if a != b]
+
+    def smallest_shortest(a, b):
+        # Breadth-first over simple paths, keeping the smallest path per node.
+        best = {a: [a]}
+        frontier = {a: [a]}
+        while frontier and b not in best:
+            nxt = {}
+            for u, path in frontier.items():
+                for c, p in edges:
+                    if c == u and p not in best and p not in path:
+                        cand = path + [p]
+                        if p not in nxt or cand < nxt[p]:
+                            nxt[p] = cand
+            best.update(nxt)
+            frontier = nxt
+        return best.get(b)
+
+    want = {(a, b): smallest_shortest(a, b) for a, b in targets}
+    want = {k: v for k, v in want.items() if v}
+    t = spark.createDataFrame(targets, "via string, member string")
+    e = spark.createDataFrame(edges, "node string, next string")
+    got = {(r["via"], r["member"]): list(r["path"]) for r in _shortest_paths(t, e).collect()}
+    assert want and got == want
