@@ -51,7 +51,10 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType, True)
          for f in schema.fields]
     )
-    opts = dict(_CSV_OPTIONS, sep=sep, nullValue="", emptyValue="", mode="FAILFAST")
+    # Quoted cells may hold line breaks (names from the source do), so files
+    # are parsed whole rather than split at line boundaries; the writer
+    # produces one file per task, so reading stays parallel across files.
+    opts = dict(_CSV_OPTIONS, sep=sep, nullValue="", emptyValue="", mode="FAILFAST", multiLine="true")
     raw = spark.read.options(**opts).schema(text_schema).csv(path)
     cols = []
     for f in schema.fields:
