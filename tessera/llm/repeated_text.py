@@ -26,6 +26,7 @@ hashes of the whole gram, segment or window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ CHUNK = 1_500_000
 
 _SEGMENTS = {"gram": "u8", "segment": "u8", "key": "i8", "start": "i4", "windows": "i4", "state": "u1"}
 _WINDOWS = {"window": "u8", "key": "i8", "start": "i4", "state": "u1"}
+_ANSWERS = {"key": "i8", "start": "i4", "windows": "i4", "mixed": "u1"}
 # States: a record that waits for an answer; one that only speaks for texts
 # settled in its own task; the same, where the first of equal segments may still
 # have to be sorted by windows; and two kinds of settled record.
@@ -92,11 +94,31 @@ def _sizes(new: np.ndarray) -> np.ndarray:
     return np.bincount(group)[group] if len(new) else np.zeros(0, np.int64)
 
 
+def _bucket(digit: np.ndarray, buckets: int) -> np.ndarray:
+    return (digit >> np.uint64(32)) % np.uint64(buckets)
+
+
 def _deal(columns: dict[str, np.ndarray], digit: str, types: dict[str, str], buckets: int) -> pa.RecordBatch:
     """Open records go by their leading digit, settled ones by their text."""
     settled = columns["state"] >= _REPEATED
-    spread = np.where(settled, mix(columns["key"].view(np.uint64)), columns[digit])
-    return pack(columns, (spread >> np.uint64(32)) % np.uint64(buckets), types)
+    return pack(columns, _bucket(np.where(settled, mix(columns["key"].view(np.uint64)), columns[digit]), buckets), types)
+
+
+def _tell(answers: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Answers go by their text."""
+    if len(answers["key"]):
+        yield pack(answers, _bucket(mix(answers["key"].view(np.uint64)), buckets), _ANSWERS)
+
+
+def _per_text(mixed: int):
+    """One row per text from a partition that has all its answers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = unpack(batches, _ANSWERS)
+        of_kind = found["mixed"] == mixed
+        if of_kind.any():
+            yield by_key(found["key"][of_kind], {k: found[k][of_kind] for k in ("start", "windows")})
+
+    return run
 
 
 def _sort_segments(c: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -138,7 +160,7 @@ def _segment_task(width: int, gram: int, buckets: int):
     return run
 
 
-def _match_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_segments(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Answer for every segment with a partner: repeated throughout, or to be sorted by windows."""
     c = unpack(batches, _SEGMENTS)
     settled = c["state"] >= _REPEATED
@@ -153,13 +175,9 @@ def _match_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     # that speaks for others has seen to its own.
     several = (np.bincount(group, new) > 1) | (np.bincount(group, c["state"] == _SPEAKS) > 0)
     mixed = new & several[group] & (c["state"] != _SPEAKS)
-    key = np.concatenate([c["key"][whole], c["key"][mixed], told["key"]])
-    if len(key):
-        yield by_key(key, {
-            "start": np.concatenate([c["start"][whole], c["start"][mixed], told["start"]]),
-            "windows": np.concatenate([c["windows"][whole], c["windows"][mixed], told["windows"]]),
-            "mixed": np.concatenate([np.zeros(whole.sum()), np.ones(mixed.sum()), told["state"] == _MIXED]).astype("i4"),
-        })
+    answers = {k: np.concatenate([c[k][whole], c[k][mixed], told[k]]) for k in ("key", "start", "windows")}
+    answers["mixed"] = np.concatenate([np.zeros(whole.sum()), np.ones(mixed.sum()), told["state"] == _MIXED])
+    yield from _tell(answers, buckets)
 
 
 def _sort_windows(c: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -180,11 +198,10 @@ def _window_task(width: int, buckets: int):
             for piece in pieces(batch, "text"):
                 joined = Joined(as_bytes(piece.column(1)))
                 key = np.asarray(piece.column(0), dtype=np.int64)
-                lists = piece.column(2)
-                spans = np.unique(np.stack([
-                    np.repeat(np.arange(piece.num_rows), np.asarray(pc.list_value_length(lists))),
-                    np.asarray(lists.flatten().field(0)), np.asarray(lists.flatten().field(1))]), axis=1)
-                text, start, count = spans.astype(np.int64)
+                starts, counts = piece.column(2), piece.column(3)
+                each = np.repeat(np.arange(piece.num_rows), np.asarray(pc.list_value_length(starts)))
+                spans = np.stack([each, np.asarray(starts.flatten()), np.asarray(counts.flatten())])
+                text, start, count = np.unique(spans, axis=1).astype(np.int64)
                 each = np.repeat(np.arange(len(text)), count)
                 offset = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
                 at = joined.starts[text[each]] + offset
@@ -200,7 +217,7 @@ def _window_task(width: int, buckets: int):
     return run
 
 
-def _match_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     c = unpack(batches, _WINDOWS)
     settled = c["state"] >= _REPEATED
     order, new = _groups(c["window"][~settled])
@@ -208,8 +225,8 @@ def _match_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     hit[order] = _sizes(new) > 1
     found = settled.copy()
     found[~settled] = hit & (c["state"][~settled] == _ASKS)
-    if found.any():
-        yield by_key(c["key"][found], {"start": c["start"][found], "windows": np.ones(found.sum())})
+    one = np.ones(found.sum())
+    yield from _tell({"key": c["key"][found], "start": c["start"][found], "windows": one, "mixed": 0 * one}, buckets)
 
 
 def _cut(width: int):
@@ -218,12 +235,12 @@ def _cut(width: int):
             for piece in pieces(batch, "text"):
                 texts = as_bytes(piece.column(1))
                 joined = Joined(texts)
-                lists = piece.column(2)
-                text = np.repeat(np.arange(len(texts)), np.asarray(pc.list_value_length(lists).fill_null(0)))
-                start = joined.starts[text] + np.asarray(lists.flatten().field(0), dtype=np.int64)
+                starts, counts = piece.column(2), piece.column(3)
+                text = np.repeat(np.arange(len(texts)), np.asarray(pc.list_value_length(starts).fill_null(0)))
+                start = joined.starts[text] + np.asarray(starts.flatten(), dtype=np.int64)
                 edges = np.zeros(len(joined.data) + 1, np.int64)
                 np.add.at(edges, start, 1)
-                np.add.at(edges, start + np.asarray(lists.flatten().field(1)) - 1 + width, -1)
+                np.add.at(edges, start + np.asarray(counts.flatten()) - 1 + width, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 removed = joined.per_text(joined.owner(np.flatnonzero(gone)))
                 spans = joined.per_text(joined.owner(np.flatnonzero(gone & ~np.append(False, gone[:-1]))))
@@ -253,35 +270,22 @@ def remove_repeated_text(docs: DataFrame, id: str = "doc_id", text: str = "text"
     base = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = base.select(row_key("id", "text").alias("key"), "text", "id")
     parts = partitions_for(base, "text")
-    buckets = 8 * parts
-    answer = "key long, start array<int>, windows array<int>"
-    segments = (
-        keyed.select("key", "text")
-        .mapInArrow(_segment_task(width, width // 2, buckets), packed_schema(_SEGMENTS))
-        .repartition(parts, "bucket")
-        .mapInArrow(_match_segments, f"{answer}, mixed array<int>")
-    )
-    segments = stage(segments, "repeated-segments")
-    spans = F.arrays_zip("start", "windows", "mixed")
+    buckets = 2 * parts
 
-    def only(flag: int):
-        return F.transform(F.filter(spans, lambda s: s.mixed == flag), lambda s: F.struct(s.start, s.windows))
+    def per_text(answers: DataFrame, mixed: int) -> DataFrame:
+        lists = "key long, start array<int>, windows array<int>"
+        return answers.repartition(parts, "bucket").mapInArrow(_per_text(mixed), lists)
 
-    def per_text(df: DataFrame) -> DataFrame:
-        return df.filter(F.size("spans") > 0).groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    def dealt(df: DataFrame, task, types: dict[str, str], match) -> DataFrame:
+        records = df.mapInArrow(task, packed_schema(types)).repartition(parts, "bucket")
+        return records.mapInArrow(partial(match, buckets=buckets), packed_schema(_ANSWERS))
 
-    windows = (
-        keyed.join(per_text(segments.select("key", only(1).alias("spans"))), "key")
-        .select("key", "text", "spans")
-        .sortWithinPartitions("key")
-        .mapInArrow(_window_task(width, buckets), packed_schema(_WINDOWS))
-        .repartition(parts, "bucket")
-        .mapInArrow(_match_windows, answer)
-    )
-    found = segments.select("key", only(0).alias("spans")).unionByName(
-        windows.select("key", F.arrays_zip("start", "windows").alias("spans"))
-    )
-    return keyed.join(per_text(found), "key", "left").select("id", "text", "spans").mapInArrow(
+    segments = dealt(keyed.select("key", "text"), _segment_task(width, width // 2, buckets), _SEGMENTS, _match_segments)
+    segments = stage(segments, "repeated-segments")
+    # Sorted, so that a repeated task meets the texts in the same order.
+    undecided = keyed.join(per_text(segments, 1), "key").select("key", "text", "start", "windows").sortWithinPartitions("key")
+    windows = dealt(undecided, _window_task(width, buckets), _WINDOWS, _match_windows)
+    return keyed.join(per_text(segments.unionByName(windows), 0), "key", "left").select("id", "text", "start", "windows").mapInArrow(
         _cut(width),
         f"id {docs.schema[id].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long",
     )
