@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import mixing
 from tessera.llm.decontaminate import find_benchmark_passages
+from tessera.llm.html_text import extract_main_text
+from tessera.llm.language_id import identify_languages, learn_languages
 from tessera.llm.line_dedup import drop_shared_lines
+from tessera.llm.near_duplicates import join_near_duplicates
+from tessera.llm.quality_classifier import learn_quality, score_quality
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.repeated_text import remove_repeated_text
 from tessera.llm.token_counts import count_tokens
@@ -19,6 +23,11 @@ def read(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{table}.parquet")
 
 
+def held_out(id: str = "doc_id") -> Column:
+    """A fifth of all documents, which models don't learn from."""
+    return F.crc32(F.col(id).cast("string")) % 5 == 0
+
+
 def repeated_text(spark: SparkSession, location: str) -> DataFrame:
     """What stays of each document once every 200-byte string with a second occurrence is cut."""
     out = remove_repeated_text(read(spark, location, "documents"), width=200)
@@ -60,3 +69,34 @@ def shared_lines(spark: SparkSession, location: str) -> DataFrame:
     """What stays of each document once long lines that five documents share are kept in one of them only."""
     out = drop_shared_lines(read(spark, location, "documents"), ["doc_id"])
     return out.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def page_text(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(read(spark, location, "pages"), ["page_id", "url"])
+    return found.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """For each document its group of equal and similar texts, and how many documents it is similar to."""
+    return join_near_duplicates(read(spark, location, "documents")).select(
+        F.col("id").alias("doc_id"), "class_id", "n_links")
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones that aren't held out."""
+    docs = read(spark, location, "documents").select("doc_id", "text")
+    labels = read(spark, location, "labels").select("doc_id", "quality")
+    model = learn_quality(docs.filter(~held_out()).join(labels, "doc_id"))
+    scored = score_quality(docs, model, ["doc_id"])
+    return scored.select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document, learned from those that aren't held out."""
+    docs = read(spark, location, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(docs, learn_languages(docs.filter(~held_out())), ["doc_id"])
+    return found.select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), F.col("lang").alias("lang_pred"),
+        F.col("margin").alias("score"), "rejected")
