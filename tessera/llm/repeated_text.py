@@ -99,7 +99,12 @@ def _bucket(digit: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _deal(columns: dict[str, np.ndarray], digit: str, types: dict[str, str], buckets: int) -> pa.RecordBatch:
-    """Open records go by their leading digit, settled ones by their text."""
+    """Open records go by their leading digit, settled ones by their text.
+
+    Records of one text stay together, which lets the shuffle compress keys and starts.
+    """
+    order = np.lexsort((columns["start"], columns["key"]))
+    columns = {k: v[order] for k, v in columns.items()}
     settled = columns["state"] >= _REPEATED
     return pack(columns, _bucket(np.where(settled, mix(columns["key"].view(np.uint64)), columns[digit]), buckets), types)
 
