@@ -11,15 +11,12 @@ lost executor only recomputes one round.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-class FixpointError(RuntimeError):
-    """Raised when a loop reaches its round limit before converging."""
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -52,7 +49,6 @@ def semi_naive(
     seed: DataFrame,
     step: Callable[[DataFrame, DataFrame], DataFrame],
     key: list[str],
-    max_rounds: int = 200,
     checkpoint_every: int = 3,
 ) -> DataFrame:
     """Grow ``seed`` to a fixpoint.
@@ -60,7 +56,7 @@ def semi_naive(
     ``step(delta, known)`` returns candidate rows derived from the rows
     found in the previous round (``delta``); rows whose ``key`` columns are
     already known are dropped. Returns every row found, seed included.
-    Raises :class:`FixpointError` after ``max_rounds`` rounds.
+    It ends when a round finds nothing new, which the anti-join ensures.
 
     Each round runs one job: the new rows are persisted and counted. Every
     ``checkpoint_every`` rounds the new rows are written to the reliable
@@ -72,7 +68,7 @@ def semi_naive(
     first = cut(seed.dropDuplicates(key))
     parts = [first]
     delta = first
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         known = _union(parts)
         cand = step(delta, known).dropDuplicates(key)
         new = cand.join(known.select(*key), key, "left_anti")
@@ -86,7 +82,6 @@ def semi_naive(
             return known
         parts.append(new)
         delta = new
-    raise FixpointError(f"no fixpoint after {max_rounds} rounds")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -286,8 +286,8 @@ def inferred_equivalences(spark: SparkSession, location: str) -> DataFrame:
     return R.inferred_equivalences(ax, _closure(ax))
 
 
-def conflict_paths(spark: SparkSession, location: str, n: int = 10) -> DataFrame:
-    """Chains of superclass links explaining up to ``n`` unsatisfiable classes."""
+def conflict_paths(spark: SparkSession, location: str, n: int | None = None) -> DataFrame:
+    """Chains of superclass links explaining every unsatisfiable class, or ``n`` of them."""
     ax = _ax(spark, location)
     return R.conflict_paths(ax, _closure(ax), n)
 
@@ -416,24 +416,15 @@ def referenced_terms(spark: SparkSession, location: str) -> DataFrame:
     return RP.referenced_terms(_ax(spark, location))
 
 
-def owned_base(spark: SparkSession, location: str, prefix: str = "ext") -> str:
-    """The namespace a vocabulary file declares for ``prefix``."""
-    rows = (
-        prefix_table(distinct_lines(_db(spark, location).owl_line))
-        .filter(F.col("name") == prefix)
-        .select("base")
-        .distinct()
-        .orderBy("base")
-        .take(1)
-    )
-    if not rows:
-        raise ValueError(f"no vocabulary declares the prefix {prefix!r}")
-    return rows[0]["base"]
+def owned_bases(spark: SparkSession, location: str, prefix: str = "ext") -> list[str]:
+    """Every namespace that a vocabulary file declares for ``prefix``."""
+    declared = prefix_table(distinct_lines(_db(spark, location).owl_line))
+    return sorted(r["base"] for r in declared.filter(F.col("name") == prefix).select("base").distinct().collect())
 
 
-def owned_terms(spark: SparkSession, location: str, base: str | None = None) -> DataFrame:
-    """Distinct IRIs of the owned namespace (default: the ``ext:`` prefix)."""
-    return RP.owned_terms(_ax(spark, location), base or owned_base(spark, location))
+def owned_terms(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct IRIs of the owned namespaces, those of the ``ext:`` prefix."""
+    return RP.owned_terms(_ax(spark, location), owned_bases(spark, location))
 
 
 def vocabulary_seed(spark: SparkSession, location: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Leading and trailing white space removed from each line: blanks, tabs,
-# carriage returns, newlines, form feeds and vertical tabs.
-EDGE_SPACE = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"
+# carriage returns and newlines.
+EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
 def clean_keys(lines: DataFrame, column: str = "line") -> DataFrame:
