@@ -74,6 +74,19 @@ def annotations(ax: DataFrame) -> DataFrame:
     return ax.filter(F.col("kind") == "annotation")
 
 
+def annotation_values(ax: DataFrame) -> DataFrame:
+    """``predicate, object, object_kind`` of every annotation: of entities, headers and axioms."""
+    stated = ax.filter(F.col("kind").isin("annotation", "ontology_annotation"))
+    nested = ax.select(F.inline("annotations"))
+    columns = ["predicate", "object", "object_kind"]
+    return stated.select(*columns).unionByName(nested.select(*columns))
+
+
+def label_lists(ax: DataFrame) -> DataFrame:
+    """``subject, labels``: the distinct label texts of each subject, sorted."""
+    return labels(ax).groupBy("subject").agg(F.array_sort(F.collect_set("label")).alias("labels"))
+
+
 def labels(ax: DataFrame) -> DataFrame:
     """``subject, label, lang`` for rdfs:label literals."""
     return annotations(ax).filter((F.col("predicate") == LABEL) & (F.col("object_kind") == "literal")).select(
@@ -122,7 +135,7 @@ def class_links(ax: DataFrame) -> DataFrame:
         "object",
     )
     unfolded = ax.filter(
-        F.col("kind").isin("subclass", "equivalent") & (F.col("object_kind") == "intersection")
+        F.col("kind").isin("subclass", "equivalent") & F.col("object_kind").isin("intersection", "expression")
     ).select("subject", F.inline("conjuncts")).select(
         "subject", "property", F.col("filler").alias("object")
     )

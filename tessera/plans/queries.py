@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera import config
-from tessera.functions.fixpoint import ensure_checkpoint_dir
+from tessera.functions.fixpoint import cut, ensure_checkpoint_dir
 from tessera.operators import checks as V
 from tessera.operators import curate as C
 from tessera.operators import diff as D
 from tessera.operators import extract as X
+from tessera.operators import graph as G
 from tessera.operators import modules as M
 from tessera.operators import quality as Q
 from tessera.operators import reasoning as R
@@ -33,7 +34,7 @@ from tessera.operators.hierarchy import named_subclass_edges, transitive_closure
 from tessera.operators.ranges import overlapping_ranges
 from tessera.plans import build as B
 from tessera.plans.rebuild import rebuild
-from tessera.sources.axiom_lines import distinct_lines, prefix_table
+from tessera.sources.axiom_lines import distinct_lines, parse_axiom_lines, prefix_table
 from tessera.sources.delimited import read_delimited, write_delimited
 from tessera.sources.tables import read_tables
 
@@ -49,6 +50,16 @@ def _ax(spark: SparkSession, location: str) -> DataFrame:
     return B.vocabulary_axioms(_db(spark, location))
 
 
+def _merged(spark: SparkSession, location: str) -> DataFrame:
+    """The parsed lines of the vocabularies and of all further modules."""
+    return cut(parse_axiom_lines(_merged_lines(spark, location)))
+
+
+def _merged_lines(spark: SparkSession, location: str) -> DataFrame:
+    db = _db(spark, location)
+    return db.owl_line.unionByName(db.module_line)
+
+
 def _closure(ax: DataFrame) -> DataFrame:
     return transitive_closure(named_subclass_edges(ax))
 
@@ -329,6 +340,33 @@ def merge_axiom_annotations(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def declare_subsets(spark: SparkSession, location: str) -> DataFrame:
+    """A declaration for every subset of a known namespace that annotations name."""
+    return REL.tag_declarations(_merged(spark, location), G.IN_SUBSET, REL.SUBSET_PROPERTY)
+
+
+def declare_synonym_types(spark: SparkSession, location: str) -> DataFrame:
+    """A declaration for every synonym type of a known namespace that annotations name."""
+    return REL.tag_declarations(_merged(spark, location), G.SYNONYM_TYPE, REL.SYNONYM_TYPE_PROPERTY)
+
+
+def record_source_version(spark: SparkSession, location: str) -> DataFrame:
+    """Each ontology's version IRI as its source."""
+    return REL.source_versions(_merged(spark, location))
+
+
+def strip_headers(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of all vocabularies and modules without their ontology-level statements."""
+    return REL.strip_headers(_merged_lines(spark, location), _merged(spark, location))
+
+
+def extract_subset(
+    spark: SparkSession, location: str, subsets: list[str] | None = None, fill_gaps: bool = True
+) -> DataFrame:
+    """The classes of each tagged subset, with those they refer to."""
+    return M.extract_subsets(_merged(spark, location), subsets, fill_gaps)
+
+
 # Default release IRI and the base its dated version IRIs sit under.
 RELEASE_IRI = "https://example.org/ontology/drivers.owl"
 RELEASE_VERSION_BASE = "https://example.org/ontology/releases/"
@@ -527,6 +565,14 @@ def ontology_header_rules(spark: SparkSession, location: str) -> DataFrame:
     return Q.ontology_header_rules(_ax(spark, location))
 
 
-def quality_report(spark: SparkSession, location: str) -> DataFrame:
-    """All quality findings with the subject's label."""
-    return Q.quality_report(_ax(spark, location))["findings"]
+def vocabulary_use_rules(spark: SparkSession, location: str) -> DataFrame:
+    """Misused properties, built-in terms and tags, definitions without a genus, malformed IRIs."""
+    return Q.vocabulary_use_rules(_merged(spark, location))
+
+
+def quality_report(spark: SparkSession, location: str, profile: list[tuple[str, str]] | None = None) -> DataFrame:
+    """All quality findings over vocabularies and modules, with the subject's labels.
+
+    ``profile`` lists the (level, rule) pairs to report; by default all rules.
+    """
+    return Q.quality_report(_merged(spark, location), profile=profile)["findings"]

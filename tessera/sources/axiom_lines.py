@@ -5,7 +5,7 @@ line of each vocabulary file, ``source`` naming the file. Output is the
 ``axioms`` table that every graph report, check and hierarchy job reads:
 
     source, line_no, kind, subject, predicate, object, object_kind,
-    datatype, lang, conjuncts, expr_terms, annotations, obo
+    datatype, lang, conjuncts, expr_terms, restrictions, annotations, obo
 
 ``kind`` is one of ``ontology``, ``ontology_annotation``, ``declaration``,
 ``annotation``, ``subclass``, ``equivalent``, ``domain``, ``subproperty``,
@@ -28,9 +28,13 @@ Per kind:
   ``object_kind='intersection'`` and ``conjuncts``, an array of
   ``struct(property, filler)`` with a null property for named conjuncts.
   ``expr_terms`` lists every class name inside the right side, at any
-  depth.
+  depth, and ``restrictions`` every restriction as ``struct(type, property)``.
+  Other class expressions have ``object_kind='expression'``; an intersection
+  among them keeps its simple conjuncts beside the compound ones.
 * ``domain``: ``subject`` property, ``object`` domain class.
-* ``subproperty``: ``subject`` sub-property, ``object`` super-property.
+* ``subproperty``: ``subject`` sub-property, ``object`` super-property, of
+  object or annotation properties.
+* ``other``: ``subject`` is the first argument, if it is a name.
 * ``disjoint``: one row per ordered pair is not produced; ``subject`` and
   ``object`` are the first two classes and ``expr_terms`` all of them.
 
@@ -54,7 +58,8 @@ from tessera import config
 from tessera.functions.joins import checked_broadcast
 
 # Regular-expression building blocks (Java syntax).
-TERM = r'(?:<[^<>\s]*>|[^\s()"<>]+)'
+# An IRI may be badly formed and hold blanks; quality rules report it.
+TERM = r'(?:<[^<>]*>|[^\s()"<>]+)'
 LITERAL = r'"(?:[^"\\]|\\.)*"(?:\^\^(?:<[^<>\s]*>|[^\s()"<>]+)|@[A-Za-z][A-Za-z0-9-]*)?'
 VALUE = rf"(?:{LITERAL}|{TERM})"
 NESTED_ANNOTATION = rf"Annotation\(\s*{TERM}\s+{VALUE}\s*\)"
@@ -68,9 +73,12 @@ AXIOM_KEYWORDS = {
     "EquivalentClasses": "equivalent",
     "ObjectPropertyDomain": "domain",
     "SubObjectPropertyOf": "subproperty",
+    "SubAnnotationPropertyOf": "subproperty",
     "DisjointClasses": "disjoint",
 }
 
+RESTRICTION = rf"(Object(?:Some|All)ValuesFrom|ObjectHas(?:Value|Self))\(\s*({TERM})"
+
 CONJUNCT = T.StructType(
     [T.StructField("property", T.StringType()), T.StructField("filler", T.StringType())]
 )
@@ -96,6 +104,20 @@ def _mask_literals(col: str) -> str:
     return f"""regexp_replace({col}, {_q(_QUOTED)}, '""')"""
 
 
+def direct_parts(col: str) -> str:
+    """SQL for the simple direct parts of the intersection or union in ``col``.
+
+    Names stay as they are and an existential restriction of a named class
+    becomes ``"property class"``, in quotes. Compound parts are removed from
+    the inside out, so everything left stands directly in the expression.
+    """
+    inner = f"regexp_extract({_mask_literals(col)}, {_q(_GROUP)}, 1)"
+    marked = f"""regexp_replace({inner}, {_q(SOME)}, '"$1 $2"')"""
+    depth = f"length({col}) - length(replace({col}, '('))"
+    flat = f"aggregate(sequence(0, {depth}), {marked}, (acc, i) -> regexp_replace(acc, {_q(_INNERMOST)}, ' '))"
+    return f"regexp_extract_all({flat}, {_q(_PART)}, 0)"
+
+
 def _balanced(col: str) -> str:
     m = _mask_literals(col)
     return f"(length({m}) - length(replace({m}, '('))) = (length({m}) - length(replace({m}, ')')))"
@@ -151,6 +173,9 @@ def _resolve(tok: str) -> str:
     )
 
 
+_GROUP = r"^Object(?:Intersection|Union)Of\((.*)\)$"
+_INNERMOST = r"[A-Za-z]+\([^()]*\)"
+_PART = rf'"{TERM} {TERM}"|{TERM}'
 _LEXICAL = r'^"((?:[^"\\]|\\.)*)"'
 _ESCAPED = r"\\(.)"
 _DATATYPE_TOKEN = r'"\^\^(\S+)$'
@@ -209,6 +234,7 @@ _SOME_ONLY = rf"^{SOME}$"
 _INTER = r"^ObjectIntersectionOf\((.*)\)$"
 _DISJOINT = rf"^{TERM}(?:\s+{TERM})+$"
 _FIRST = rf"^({TERM})"
+_FIRST_NAME = rf"^({TERM})(?:\s|$)"
 _SECOND = rf"^{TERM}\s+({TERM})"
 
 
@@ -245,7 +271,7 @@ def parse_axiom_lines(lines: DataFrame, max_sources: int = 10_000) -> DataFrame:
         WHEN keyword = 'SubClassOf' AND body RLIKE {q(_LEFT_EXPR)} THEN 'subclass'
         WHEN keyword = 'EquivalentClasses' AND body RLIKE {q(_LEFT_EXPR)} THEN 'equivalent'
         WHEN keyword = 'ObjectPropertyDomain' AND body RLIKE {q(_PAIR)} THEN 'domain'
-        WHEN keyword = 'SubObjectPropertyOf' AND body RLIKE {q(_PAIR)} THEN 'subproperty'
+        WHEN keyword IN ('SubObjectPropertyOf', 'SubAnnotationPropertyOf') AND body RLIKE {q(_PAIR)} THEN 'subproperty'
         WHEN keyword = 'DisjointClasses' AND body RLIKE {q(_DISJOINT)} THEN 'disjoint'
         WHEN keyword IS NOT NULL AND keyword != '' AND keyword NOT IN ({keywords}) THEN 'other'
         END"""
@@ -260,7 +286,8 @@ def parse_axiom_lines(lines: DataFrame, max_sources: int = 10_000) -> DataFrame:
             WHEN kind = 'declaration' THEN regexp_extract(body, {q(_DECL)}, 2)
             WHEN kind = 'annotation' THEN regexp_extract(body, {q(_ANN)}, 2)
             WHEN kind IN ('subclass', 'equivalent', 'domain', 'subproperty', 'disjoint')
-              THEN regexp_extract(body, {q(_FIRST)}, 1) END AS t_subject""",
+              THEN regexp_extract(body, {q(_FIRST)}, 1)
+            WHEN kind = 'other' THEN regexp_extract(body, {q(_FIRST_NAME)}, 1) END AS t_subject""",
         f"""CASE WHEN kind = 'declaration' THEN regexp_extract(body, {q(_DECL)}, 1)
             WHEN kind = 'annotation' THEN regexp_extract(body, {q(_ANN)}, 1)
             WHEN kind = 'ontology_annotation' THEN regexp_extract(text, {q(_TOP_ANNOTATION)}, 1) END AS t_predicate""",
@@ -291,6 +318,18 @@ def parse_axiom_lines(lines: DataFrame, max_sources: int = 10_000) -> DataFrame:
         f"'property', CASE WHEN startswith(it, 'ObjectSomeValuesFrom(') THEN {_resolve(some1)} END, "
         f"'filler', CASE WHEN startswith(it, 'ObjectSomeValuesFrom(') THEN {_resolve(some2)} ELSE {_resolve('it')} END))"
     )
+    # The simple conjuncts of an intersection that also has compound ones.
+    prop_filler = "split(substring(it, 2, length(it) - 2), ' ')"
+    simple = (
+        f"transform({direct_parts('expr')}, it -> named_struct("
+        f"'property', CASE WHEN startswith(it, '\"') THEN {_resolve(prop_filler + '[0]')} END, "
+        f"'filler', CASE WHEN startswith(it, '\"') THEN {_resolve(prop_filler + '[1]')} ELSE {_resolve('it')} END))"
+    )
+    restricted = f"regexp_extract_all({_mask_literals('expr')}, {q(RESTRICTION)}, %d)"
+    restrictions = (
+        f"transform(arrays_zip({restricted % 1}, {restricted % 2}), "
+        f"r -> named_struct('type', r['0'], 'property', {_resolve("r['1']")}))"
+    )
     no_props = f"regexp_replace({_mask_literals('expr')}, {q(rf'Object(?:Some|All)ValuesFrom\(\s*{TERM}')}, '((')"
     names = f"filter(regexp_extract_all({no_props}, {q('(' + TERM + ')')}, 1), t -> NOT t RLIKE {q('^[A-Z][A-Za-z]+$')})"
     disjoint_terms = f"regexp_extract_all(body, {q('(' + TERM + ')')}, 1)"
@@ -316,10 +355,13 @@ def parse_axiom_lines(lines: DataFrame, max_sources: int = 10_000) -> DataFrame:
         f"CASE WHEN NOT {cls} THEN {v['datatype']} END AS datatype",
         f"CASE WHEN NOT {cls} THEN {v['lang']} END AS lang",
         f"""CASE WHEN {cls} AND shape = 'intersection' THEN {conjuncts}
+            WHEN {cls} AND shape = 'expression' AND expr RLIKE {q(_INTER)} THEN {simple}
             ELSE CAST(array() AS {T.ArrayType(CONJUNCT).simpleString()}) END AS conjuncts""",
         f"""CASE WHEN {cls} THEN transform({names}, t -> {_resolve('t')})
             WHEN kind = 'disjoint' THEN transform({disjoint_terms}, t -> {_resolve('t')})
             ELSE CAST(array() AS array<string>) END AS expr_terms""",
+        f"""CASE WHEN {cls} THEN {restrictions}
+            ELSE CAST(array() AS array<struct<type: string, property: string>>) END AS restrictions""",
         f"{_nested_sql('annots')} AS annotations",
         f"coalesce(try_element_at(declared, 'obo'), '{config.OBO_BASE}') AS obo",
     )

@@ -47,6 +47,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "dbxref": _schema(("dbxref_id", L), ("db_id", L), ("accession", S), ("version", S), ("description", S)),
     "xref_db": _schema(("db_id", L), ("name", S), ("description", S), ("urlprefix", S)),
     "owl_line": _schema(("source", S), ("line_no", L), ("text", S)),
+    "module_line": _schema(("source", S), ("line_no", L), ("text", S)),
     "id_range": _schema(
         ("range_id", L), ("owner", S), ("lo", L), ("hi", L), ("lo_inclusive", B), ("hi_inclusive", B),
     ),

@@ -113,11 +113,11 @@ def test_merge_axiom_annotations_unites_equal_axioms(spark):
 
 def test_declarations_of_subsets_and_synonym_types(spark):
     ax = axioms(spark)
-    subs = REL.declare_subsets(ax).filter("kind = 'subproperty'").collect()
+    subs = REL.declare_subsets(ax, [OBO]).filter("kind = 'subproperty'").collect()
     assert {(r["subject"], r["object"]) for r in subs} == {
         (o("S_a"), REL.SUBSET_PROPERTY), (o("S_b"), REL.SUBSET_PROPERTY)
     }
-    types = REL.declare_synonym_types(ax).filter("kind = 'subproperty'").collect()
+    types = REL.declare_synonym_types(ax, [OBO]).filter("kind = 'subproperty'").collect()
     assert {(r["subject"], r["object"]) for r in types} == {(o("ST_x"), REL.SYNONYM_TYPE_PROPERTY)}
 
 
