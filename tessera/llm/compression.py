@@ -27,7 +27,10 @@ def sample_texts(docs: DataFrame, kind: Column, text: str, order: Column, each:
     share = F.lit(0.0)
     for r in sizes:
         share = F.when(F.col("kind") == r["kind"], F.lit(each / r["count"])).otherwise(share)
-    chosen = rows.filter(F.shiftrightunsigned("h", 12) / F.lit(float(1 << 52)) < share).orderBy("h").collect()
+    place = F.shiftrightunsigned("h", 12) / F.lit(float(1 << 52))
+    # The largest share doesn't depend on the kind, so Spark can apply it before a join that brings the kind.
+    largest = max((each / r["count"] for r in sizes), default=0.0)
+    chosen = rows.filter(place < largest).filter(place < share).orderBy("h").collect()
     out: dict = {r["kind"]: (r["count"], []) for r in sorted(sizes, key=lambda r: r["kind"])}
     for r in chosen:
         out[r["kind"]][1].append(r["text"].encode())
