@@ -50,6 +50,7 @@ def semi_naive(
     step: Callable[[DataFrame, DataFrame], DataFrame],
     key: list[str],
     checkpoint_every: int = 3,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Grow ``seed`` to a fixpoint.
 
@@ -57,33 +58,53 @@ def semi_naive(
     found in the previous round (``delta``); rows whose ``key`` columns are
     already known are dropped. Returns every row found, seed included.
     It ends when a round finds nothing new, which the anti-join ensures.
+    ``known`` holds stored rows that an earlier loop found; they are part of
+    the result, and only what ``seed`` adds to them is followed.
 
     Each round runs one job: the new rows are persisted and counted. Every
     ``checkpoint_every`` rounds the new rows are written to the reliable
     checkpoint folder instead, which cuts the lineage, so a lost executor
-    recomputes at most a few rounds and plans never grow with the depth.
-    The known set is the union of the per-round pieces, so no round
-    rewrites what earlier rounds found.
+    recomputes at most a few rounds. The rounds before are then merged into
+    one stored piece and released. Larger, older pieces are left alone, so a
+    row is rewritten a logarithmic number of times and the plan stays small
+    however many rounds there are.
     """
-    first = cut(seed.dropDuplicates(key))
-    parts = [first]
-    delta = first
+    pieces = [] if known is None else [(known.count(), known, False)]
+    seed = seed.dropDuplicates(key)
+    if known is not None:
+        seed = seed.join(known.select(*key), key, "left_anti").select(*known.columns)
+    delta = cut(seed)
+    pieces.append((delta.count(), delta, False))
     for i in count(1):
-        known = _union(parts)
-        cand = step(delta, known).dropDuplicates(key)
-        new = cand.join(known.select(*key), key, "left_anti")
-        if i % checkpoint_every == 0:
-            new = cut(new)
-            empty = new.isEmpty()
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-            empty = new.count() == 0
-        if empty:
-            return known
-        parts.append(new)
+        found = _union([df for _, df, _ in pieces])
+        new = step(delta, found).dropDuplicates(key).join(found.select(*key), key, "left_anti")
+        store = i % checkpoint_every == 0
+        new = cut(new) if store else new.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = new.count()
+        if not rows:
+            return found
+        if store:
+            pieces = _merge_recent(pieces, key)
+        pieces.append((rows, new, not store))
         delta = new
 
 
+def _merge_recent(pieces: list[tuple[int, DataFrame, bool]], key: list[str]) -> list[tuple[int, DataFrame, bool]]:
+    """Store the newest ``(rows, piece, persisted)`` entries as one, with older ones that are no larger."""
+    pieces = list(pieces)
+    recent, rows = [], 0
+    while pieces and (pieces[-1][2] or pieces[-1][0] <= rows):
+        recent.append(pieces.pop())
+        rows += recent[-1][0]
+    if recent:
+        merged = cut(_union([df for _, df, _ in recent]).repartition(*key))
+        for _, df, persisted in recent:
+            if persisted:
+                df.unpersist()
+        pieces.append((rows, merged, False))
+    return pieces
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

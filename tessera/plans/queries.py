@@ -23,6 +23,7 @@ from tessera.operators import curate as C
 from tessera.operators import diff as D
 from tessera.operators import extract as X
 from tessera.operators import graph as G
+from tessera.operators import inference as INF
 from tessera.operators import modules as M
 from tessera.operators import quality as Q
 from tessera.operators import reasoning as R
@@ -33,6 +34,7 @@ from tessera.operators import template as TPL
 from tessera.operators.hierarchy import named_subclass_edges, transitive_closure
 from tessera.operators.ranges import overlapping_ranges
 from tessera.plans import build as B
+from tessera.plans import gates
 from tessera.plans.rebuild import rebuild
 from tessera.sources.axiom_lines import distinct_lines, parse_axiom_lines, prefix_table
 from tessera.sources.delimited import read_delimited, write_delimited
@@ -297,6 +299,12 @@ def inferred_equivalences(spark: SparkSession, location: str) -> DataFrame:
     return R.inferred_equivalences(ax, _closure(ax))
 
 
+def infer_hierarchy(spark: SparkSession, location: str) -> DataFrame:
+    """Nearest superclasses that follow from all vocabularies and modules."""
+    ax = _merged(spark, location)
+    return INF.infer_hierarchy(ax, INF.below(ax))
+
+
 def conflict_paths(spark: SparkSession, location: str, n: int | None = None) -> DataFrame:
     """Chains of superclass links explaining every unsatisfiable class, or ``n`` of them."""
     ax = _ax(spark, location)
@@ -533,6 +541,12 @@ def check_summary(spark: SparkSession, location: str) -> DataFrame:
     return V.check_summary(_ax(spark, location))
 
 
+def release_gates(spark: SparkSession, location: str) -> DataFrame:
+    """Every release gate with its number of findings."""
+    findings = gates.gate_findings(_merged(spark, location), _db(spark, location).id_range)
+    return gates.gate_summary(findings).withColumnRenamed("check", "gate")
+
+
 # Quality rules ------------------------------------------------------------
 
 def text_format_rules(spark: SparkSession, location: str) -> DataFrame:
