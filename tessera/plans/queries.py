@@ -33,6 +33,7 @@ from tessera.operators.audit import audit_delimited as audit_files
 from tessera.operators import template as TPL
 from tessera.operators.hierarchy import named_subclass_edges, transitive_closure
 from tessera.operators.ranges import overlapping_ranges
+from tessera.operators.triples import to_triples
 from tessera.plans import build as B
 from tessera.plans import gates
 from tessera.plans.rebuild import rebuild
@@ -225,6 +226,12 @@ def build_driver_graph(spark: SparkSession, location: str) -> DataFrame:
     return B.driver_graph(_db(spark, location))[0]
 
 
+def export_triples(spark: SparkSession, location: str) -> DataFrame:
+    """The driver graph and its vocabularies as RDF triples."""
+    db = _db(spark, location)
+    return to_triples(db.owl_line, B.driver_graph(db)[0])
+
+
 def release_diff(spark: SparkSession, location: str, cutoff: str = OLD_RELEASE_CUTOFF) -> DataFrame:
     """Statements added and removed since the release built from features accessioned before ``cutoff``."""
     db = _db(spark, location)

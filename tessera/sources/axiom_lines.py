@@ -142,7 +142,7 @@ def prefix_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def _source_prefix_maps(lines: DataFrame, max_sources: int) -> DataFrame:
+def source_prefix_maps(lines: DataFrame, max_sources: int) -> DataFrame:
     """One row per source with its declared prefixes as a map."""
     prefixes = prefix_table(lines)
     sources = lines.select("source").distinct()
@@ -249,7 +249,7 @@ def parse_axiom_lines(lines: DataFrame, max_sources: int = 10_000) -> DataFrame:
     calls into the JVM whatever the size of the expressions.
     """
     distinct = distinct_lines(lines)
-    maps = _source_prefix_maps(distinct, max_sources)
+    maps = source_prefix_maps(distinct, max_sources)
     q = _q
     keywords = ", ".join(f"'{kw}'" for kw in ["Prefix", "Ontology", "Annotation", *AXIOM_KEYWORDS])
 
