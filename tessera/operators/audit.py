@@ -2,14 +2,16 @@
 
 A file is expected to have a header line; every other line must have as
 many fields as the header, and no field may start or end with white space
-(a sign of hand editing that silently breaks exact-match joins).
+(a sign of hand editing that silently breaks exact-match joins). Quoted fields
+may hold separators and line breaks.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.joins import checked_broadcast
@@ -27,6 +29,9 @@ def audit_delimited(spark: SparkSession, paths: Iterable[str], sep: str = "\t")
     width (its first line, found by block offset and order within the
     block) is one row per file, joined back on the file name. Lines are
     reported by content, since a distributed text read has no line numbers.
+    A line break after an odd number of quotes is part of a field, so each
+    file is sorted in one task to join such lines; keep files to a size that a
+    task can sort.
     """
     raw = spark.read.text(list(paths)).select(
         F.col("_metadata.file_path").alias("path"),
@@ -34,7 +39,20 @@ def audit_delimited(spark: SparkSession, paths: Iterable[str], sep: str = "\t")
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("pos"),
         F.col("value").alias("line"),
     )
-    fields = raw.select("path", "pos", "line", F.split("line", sep, -1).alias("f"))
+    so_far = Window.partitionBy("path").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
+    # A line begins a record if the quotes before it are paired.
+    begins = ((F.sum(quotes).over(so_far) - quotes) % 2 == 0).cast("long")
+    records = (
+        raw.withColumn("begins", begins).withColumn("record", F.sum("begins").over(so_far)).groupBy("path", "record")
+        .agg(F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("lines"))
+        .select("path", F.col("lines")[0]["pos"].alias("pos"), F.array_join(F.col("lines.line"), "\n").alias("line"))
+    )
+    tab = re.escape(sep)
+    field = rf'{tab}("[^"]*+(?:""[^"]*+)*+"(?={tab}|\z)|[^{tab}]*)'
+    cells = F.regexp_extract_all(F.concat(F.lit(sep), "line"), F.lit(field), 1)
+    bare = F.transform(cells, lambda c: F.regexp_replace(c, r'(?s)^"(.*)"\z', "$1"))
+    fields = records.select("path", "pos", "line", bare.alias("f"))
     headers = fields.groupBy("path").agg(F.min_by(F.size("f"), F.col("pos")).alias("expected"))
     # One row per file: broadcast it (after a size check) so that the lines
     # of one large file are not all shuffled to a single task.

@@ -10,7 +10,7 @@ tab-separated round trip) write under the session's checkpoint folder
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,11 +67,9 @@ def _closure(ax: DataFrame) -> DataFrame:
     return transitive_closure(named_subclass_edges(ax))
 
 
-def _work_dir(spark: SparkSession, location: str, job: str) -> str:
-    """A stable folder for ``job`` over ``location`` under the checkpoint folder."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    key = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
-    return f"{base}/tessera-{job}/{key}"
+def _work_dir(spark: SparkSession, job: str) -> str:
+    """A new folder name for one run of ``job`` under the checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tessera-{job}-{uuid.uuid4().hex}"
 
 
 # Extracts -----------------------------------------------------------------
@@ -242,7 +240,7 @@ def release_diff(spark: SparkSession, location: str, cutoff: str = OLD_RELEASE_C
 
 def rebuild_after_stop(spark: SparkSession, location: str) -> DataFrame:
     """Run the whole build writing each stage whole; returns the graph table."""
-    return rebuild(_db(spark, location), _work_dir(spark, location, "build"))
+    return rebuild(_db(spark, location), _work_dir(spark, "build"))
 
 
 _LIST = T.ArrayType(T.StringType())
@@ -264,7 +262,7 @@ EXTRACT_SCHEMA = T.StructType(
 
 def read_delimited_extract(spark: SparkSession, location: str) -> DataFrame:
     """The combination extract written as tab-separated text and read back."""
-    path = _work_dir(spark, location, "extract-tsv")
+    path = _work_dir(spark, "extract-tsv")
     write_delimited(extract_combinations(spark, location), path)
     back = read_delimited(spark, path, EXTRACT_SCHEMA)
     return back.select("combo_id", "combo_name", "allele_id", "allele_name")
@@ -402,7 +400,7 @@ def build_release(
 
 def audit_delimited(spark: SparkSession, location: str) -> DataFrame:
     """Faulty lines of the combination extract written as tab-separated text."""
-    path = _work_dir(spark, location, "audit-tsv")
+    path = _work_dir(spark, "audit-tsv")
     write_delimited(extract_combinations(spark, location), path)
     return audit_files(spark, [path])
 

@@ -1,22 +1,24 @@
 """Run the whole build writing every stage as a table, safe to rerun after a stop.
 
-Each stage is written whole with Spark's overwrite mode and the next stage
-reads the written table back, so:
+Every run writes to a new folder of its own, and each stage reads the written
+table of the stage before, so:
 
-* a rerun after a stop at any point replaces every table whole; nothing a
-  stopped run left behind (partial files, uncommitted task output) survives
-  in a table folder, because overwrite clears the folder before the new
-  files are committed;
+* nothing that a stopped run left behind can mix with a later run's tables, and no
+  run removes files it didn't make;
 * each stage starts from stored Parquet, which cuts the plan lineage, and a
   lost executor only recomputes the stage it was working on.
 
+A run is complete once its ``graph`` table is, which is written last.
+
 Outputs, in order: combinations, expression_alleles, listed_alleles,
-curated_combinations, curated_alleles, violations, template, graph and
-graph_rejects.
+curated_combinations, curated_alleles, violations, template, graph_rejects
+and graph.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from tessera.operators import template as TPL
@@ -32,15 +34,15 @@ STAGES = (
     "curated_alleles",
     "violations",
     "template",
-    "graph",
     "graph_rejects",
+    "graph",
 )
 
 
 def rebuild(db: Tables, out_dir: str) -> DataFrame:
-    """Build every stage of ``db`` into ``out_dir/<stage>`` and return the graph table."""
+    """Build every stage of ``db`` into ``out_dir/run-<id>/<stage>`` and return the graph table."""
     spark = db.spark
-    out = out_dir.rstrip("/")
+    out = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
 
     def save(name: str, df: DataFrame) -> DataFrame:
         path = f"{out}/{name}"

@@ -36,9 +36,9 @@ def to_text_columns(df: DataFrame, sep: str = LIST_SEP) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", list_sep: str = LIST_SEP) -> None:
-    """Write ``df`` as headered, quoted, delimited text, replacing ``path`` whole."""
+    """Write ``df`` as headered, quoted, delimited text to the new folder ``path``."""
     opts = dict(_CSV_OPTIONS, sep=sep, emptyValue="", nullValue="")
-    to_text_columns(df, list_sep).write.mode("overwrite").options(**opts).csv(path)
+    to_text_columns(df, list_sep).write.options(**opts).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",

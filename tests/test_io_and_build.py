@@ -1,3 +1,4 @@
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -56,8 +57,11 @@ def test_rebuild_after_a_stop_equals_a_clean_run(spark, small, scratch):
     os.makedirs(os.path.join(target, "template", "_temporary", "0"))
     again = rows(rebuild(read_tables(spark, small), target))
     assert again == clean
+    (run,) = glob.glob(os.path.join(target, "run-*"))
+    (first,) = glob.glob(os.path.join(scratch, "clean", "run-*"))
+    assert spark.read.parquet(os.path.join(target, "graph")).count() == 3  # left alone
     for stage in STAGES:
-        assert not os.path.exists(os.path.join(target, stage, "_temporary"))
-        a = rows(spark.read.parquet(os.path.join(target, stage)))
-        b = rows(spark.read.parquet(os.path.join(scratch, "clean", stage)))
+        assert not os.path.exists(os.path.join(run, stage, "_temporary"))
+        a = rows(spark.read.parquet(os.path.join(run, stage)))
+        b = rows(spark.read.parquet(os.path.join(first, stage)))
         assert a == b, stage

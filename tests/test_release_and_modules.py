@@ -159,6 +159,15 @@ def test_audit_finds_width_and_whitespace_faults(spark, scratch):
     }
 
 
+def test_audit_accepts_quoted_separators_breaks_and_quotes(spark, scratch):
+    import os
+
+    with open(os.path.join(scratch, "a.tsv"), "w") as f:
+        f.write('id\tname\tsyn\n1\t"a\tb"\t"c\nd ""e"" "\n\t"x\n\ny"\tz\n"p\tq"\tr\n')
+    got = [(r["line"], r["problem"], r["fields"]) for r in audit_delimited(spark, [scratch]).collect()]
+    assert sorted(got) == [('"p\tq"\tr', "field_count", 2), ('1\t"a\tb"\t"c\nd ""e"" "', "stray_whitespace", 3)]
+
+
 def test_inferred_equivalences_match_brute_force_on_a_random_graph(spark):
     import random
 
