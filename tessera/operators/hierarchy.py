@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.fixpoint import semi_naive
+from tessera.functions.fixpoint import cut, semi_naive
 
 
 def named_subclass_edges(axioms: DataFrame, sources: Iterable[str] | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def descendants(edges: DataFrame, roots: DataFrame) -> DataFrame:
     ``edges`` has ``child, parent``; ``roots`` has ``node``. The roots are
     part of the answer; cycles end the walk.
     """
-    e = edges.select("child", "parent")
+    e = cut(edges.select("child", "parent"))
 
     def step(delta: DataFrame, _known: DataFrame) -> DataFrame:
         return delta.join(e, delta["node"] == e["parent"]).select(F.col("child").alias("node"))
@@ -45,7 +45,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     paths one edge per round, so the first round that reaches a pair gives
     its shortest length. A node is its own ancestor only on a cycle.
     """
-    e = edges.select(F.col("child").alias("mid"), F.col("parent").alias("ancestor")).distinct()
+    edges = cut(edges.select("child", "parent").distinct())
+    e = edges.select(F.col("child").alias("mid"), F.col("parent").alias("ancestor"))
     seed = edges.select(
         F.col("child").alias("descendant"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")
     )
