@@ -170,14 +170,17 @@ def _match_segments(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator
     c = unpack(batches, _SEGMENTS)
     settled = c["state"] >= _REPEATED
     told = {k: v[settled] for k, v in c.items()}
-    c = {k: v[~settled] for k, v in c.items()}
+    # The sort is stable: among equal segments, records that only speak for others come last.
+    speaks = c["state"] == _SPEAKS
+    waiting = np.concatenate([np.flatnonzero(~settled & ~speaks), np.flatnonzero(speaks)])
+    c = {k: v[waiting] for k, v in c.items()}
     order, new = _groups(c["gram"], c["segment"])
     c = {k: v[order] for k, v in c.items()}
     new_gram = np.append(True, c["gram"][1:] != c["gram"][:-1])[: len(new)]
     group = np.cumsum(new_gram) - 1
     whole = (_sizes(new) > 1) & (c["state"] == _ASKS)
-    # A gram with several segments: the first of each is sorted by windows. A task
-    # that speaks for others has seen to its own.
+    # A gram with several segments: one record of each is sorted by windows. A task
+    # that speaks for others has seen to its own, but not to equal segments elsewhere.
     several = (np.bincount(group, new) > 1) | (np.bincount(group, c["state"] == _SPEAKS) > 0)
     mixed = new & several[group] & (c["state"] != _SPEAKS)
     answers = {k: np.concatenate([c[k][whole], c[k][mixed], told[k]]) for k in ("key", "start", "windows")}

@@ -47,6 +47,23 @@ def test_repeated_text(spark, seed):
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in got)
 
 
+@pytest.mark.parametrize("copies_first", [False, True])
+def test_repeated_text_beside_near_copies(spark, copies_first):
+    rnd = random.Random(2)
+    text = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
+    firsts = [text(50) for _ in range(20)]
+    near = [t[:-12] + text(12) for t in firsts]
+    parts = [list(enumerate(firsts + near)), list(enumerate(firsts, 100))]
+    if copies_first:
+        parts.reverse()
+    context = spark.sparkContext
+    docs = spark.createDataFrame(context.union([context.parallelize(p, 1) for p in parts]), "doc_id long, text string")
+    assert docs.rdd.getNumPartitions() == 2
+    got = {r.id: bytes(r.kept) for r in remove_repeated_text(docs, width=40).collect()}
+    rows = parts[0] + parts[1]
+    assert got == dict(zip([i for i, _ in rows], without_repeats([t.encode() for _, t in rows], 40)))
+
+
 def test_repeated_text_of_an_empty_table(spark):
     assert remove_repeated_text(frame(spark, []).limit(0)).count() == 0
 
