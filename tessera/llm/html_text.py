@@ -2,8 +2,9 @@
 
 Every block of text gives points to the elements around it, for its length and its
 commas: all to its parent, less to each further ancestor. An element's points are
-discounted by the share of its text that stands in links. The best element holds the
-article; siblings that score well beside it belong to it too.
+discounted by the share of its text that stands in links. The best element shows where
+the article is. The article or main element around it is taken whole; on a page without
+one, all text beside the best element belongs to the article unless it is mostly links.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ BLOCKS = frozenset(
     " thead tr ul".split())
 #: Blocks that hold text and no article.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption legend summary hr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that are never part of an article.
 ASIDES = frozenset("nav footer aside form menu dialog fieldset button head".split())
 #: Words in class, id or role that mark something beside the article.
@@ -62,6 +64,13 @@ class _Node:
     def score(self) -> float:
         return self.points * (1 - self.linked / max(1, self.chars))
 
+    def up(self) -> Iterator[_Node]:
+        """The element and all around it, from the inside out."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
 
 def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
     if parent.aside or tag in ASIDES:
@@ -71,7 +80,8 @@ def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
         within = within.parent
     if tag == "header" and not within.parent:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    # An article within an article can be a reader's comment; its names tell.
+    if not attributes or tag in ("html", "body", "main") or tag == "article" and within.tag != "article":
         return False
     if _HIDDEN.search(attributes):
         return True
@@ -79,10 +89,13 @@ def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
     return bool(words & SIGNS) and not words & CONTENT
 
 
-def _blocks(page: str) -> list[tuple[_Node, str]]:
-    """The page's blocks of text, each with the element that holds it; points are given on the way."""
+def _blocks(page: str) -> list[tuple[_Node, str, int]]:
+    """The page's blocks of text, each with the element that holds it and its characters in links.
+
+    Points are given on the way.
+    """
     root = node = _Node("", None, False)
-    out: list[tuple[_Node, str]] = []
+    out: list[tuple[_Node, str, int]] = []
     held: list[str] = []
     links = link_chars = 0
 
@@ -92,9 +105,13 @@ def _blocks(page: str) -> list[tuple[_Node, str]]:
         held.clear()
         linked, link_chars = min(link_chars, len(text)), 0
         if text and not node.aside:
-            out.append((node, text))
+            out.append((node, text, linked))
             points = 1 + text.count(",") + len(text) / 100
-            to, share = node.parent if node.tag in LEAVES and node.parent else node, 1.0
+            to, share = node, 1.0
+            if node.tag in LEAVES and node.parent:
+                node.chars += len(text)
+                node.linked += linked
+                to = node.parent
             level = 1
             while to:
                 to.points += points * share
@@ -140,26 +157,31 @@ def main_text(page: str) -> str:
     blocks = _blocks(page)
     if not blocks:
         return ""
-    parents = {}
-    for node, _ in blocks:
-        while node:
-            if node.tag not in LEAVES:
-                parents[id(node)] = node
-            node = node.parent
-    best = max(parents.values(), key=_Node.score)
+    best = max(dict.fromkeys(n for node, _, _ in blocks for n in node.up() if n.tag not in LEAVES), key=_Node.score)
     least = max(10.0, best.score() / 5)
-    kept = {id(best)} | {
-        i for i, n in parents.items() if n.parent is best.parent and best.parent and n.score() >= least
-    }
-
-    def inside(node: _Node | None) -> bool:
-        while node:
-            if id(node) in kept:
+    around = list(best.up())[::-1]
+    marked = [n for n in around if n.tag == "article"] or [n for n in around if n.tag == "main"]
+    whole = marked[0] if marked else best
+    outer = set(whole.up()) - {whole}
+
+    def belongs(node: _Node, text: str, linked: int) -> bool:
+        beside = None
+        for at in node.up():
+            if at is whole:
                 return True
-            node = node.parent
-        return False
-
-    return "\n\n".join(text for node, text in blocks if inside(node))
+            if at in outer:
+                break
+            beside = at
+        if beside and at is whole.parent and beside.score() >= least:
+            return True
+        if marked and (beside and beside.tag not in LEAVES or all(n.tag != "main" for n in at.up())):
+            # Beside a marked article, only single blocks of the same main element are its title or lead.
+            return False
+        if beside and beside.tag in HEADINGS:
+            return True
+        return 2 * linked <= len(text) if beside is None else 2 * beside.linked <= beside.chars
+
+    return "\n\n".join(block[1] for block in blocks if belongs(*block))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -105,6 +105,26 @@ def test_main_text(spark):
     assert got == {1: main_text(PAGE), 2: "", 3: "", 4: "plain", 5: "cut"}
 
 
+LONG = "".join(f"<p>{'Some words, and more of them. ' * 12}</p>" for _ in range(20))
+LINKS = "<ul>" + "<li><a href=x>Another page</a></li>" * 9 + "</ul>"
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Lead</p><div class=body>{long}</div><section><p>End</p></section></article>",
+    "<main><h1>Title</h1><p>Lead</p><article>{long}<p>End</p></article>{links}</main>",
+    "<body>{links}<div><h1><a href=x>Title</a></h1><p>Lead</p><div>{long}</div><div><p>End</p></div></div>{links}",
+    "<article><h1>Title</h1><p>Lead</p><div>{long}</div><p>End</p><article class=comment><p>Nice</p></article></article>",
+])
+def test_main_text_keeps_all_of_an_article(page):
+    text = main_text(page.format(long=LONG, links=LINKS)).split("\n\n")
+    assert text[:2] == ["Title", "Lead"] and text[-1] == "End" and len(text) == 23
+
+
+def test_main_text_keeps_paragraphs_around_a_long_list():
+    items = "".join(f"<li>Item {i}, with words, and more</li>" for i in range(60))
+    assert len(main_text(f"<div><p>Before</p><ul>{items}</ul><p>After</p></div>").split("\n\n")) == 62
+
+
 def test_held_out_languages_and_quality(spark, data_dir):
     location = str(data_dir / "sf0.01")
     truth = queries.read(spark, location, "documents").select("doc_id", "lang")
