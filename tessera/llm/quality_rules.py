@@ -106,9 +106,9 @@ def quality_limits(
 
     ``measured`` has the two group columns and the statistics. A range is the middle
     half of the group's documents, widened on both sides by ``reach`` times its own
-    width, or by the statistic's least distance if that is more. A group of fewer than
-    ``min_docs`` documents uses its language's sketch, and a language of fewer the
-    corpus's.
+    width, or by the statistic's least distance if that is more. With fewer than
+    ``min_docs`` documents, a group's quartiles count in proportion to their number and
+    its language's make up the rest; a small language leans on the corpus in the same way.
     """
     names = list(_statistics())
     lang, source = groups
@@ -120,11 +120,17 @@ def quality_limits(
     every = by_source.agg(*merged).first()
     wide = by_lang.select(F.col(lang).alias("l"), F.struct("docs", *names).alias("wider"))
     both = by_source.join(wide, F.col(lang).eqNullSafe(F.col("l")))
+    own, wider = (F.least(F.lit(1.0), F.col(docs) / min_docs) for docs in ("docs", "wider.docs"))
+
+    def quantile(name: str, q: float) -> Column:
+        group, language, corpus = (
+            F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+            for sketch in (F.col(name), F.col(f"wider.{name}"), F.lit(every[name])))
+        return own * group + (1 - own) * (wider * language + (1 - wider) * corpus)
+
     out = []
     for name, (_, least) in _statistics().items():
-        sketch = F.when(F.col("docs") >= min_docs, F.col(name)).when(
-            F.col("wider.docs") >= min_docs, F.col(f"wider.{name}")).otherwise(F.lit(every[name]))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = quantile(name, 0.25), quantile(name, 0.75)
         room = F.greatest(F.lit(least), reach * (high - low))
         out.append(F.struct((low - room).alias("low"), (high + room).alias("high")).alias(name))
     return both.select(F.col(lang).alias("of_lang"), F.col(source).alias("of_source"), F.struct(*out).alias("limits"))

@@ -81,6 +81,14 @@ def test_quality_limits_follow_the_group(spark):
     assert kept == set(range(500))
 
 
+def test_quality_limits_of_a_small_group_count_its_own_texts(spark):
+    rnd = random.Random(5)
+    words = lambda sep: sep.join("".join(rnd.choices("abcdefg", k=5)) for _ in range(80))
+    rows = [(i, words(" | " if i < 150 else " "), "en", "tables" if i < 150 else "prose") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert judge_quality(docs, ["doc_id"]).filter("kept").count() == 1000
+
+
 def test_mix_meets_its_weights(spark):
     rows = [(i, "word " * 20, None if i % 4 == 0 else "ab"[i % 2]) for i in range(8000)] + [(None, None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("copy_no", F.lit(0))
