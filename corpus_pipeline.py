@@ -33,8 +33,10 @@ def shared_lines(spark: SparkSession, docs: DataFrame, location: str) -> DataFra
 def near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep one document of each group of equal or similar texts."""
     first = join_near_duplicates(docs).filter("first").select(F.col("key").alias("first_key"))
-    rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
-    return rows.join(stage(first, "kept-documents"), F.col("key") == F.col("first_key"), "left_semi").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", row_key("doc_id", "text").alias("key"))
+    kept = rows.join(stage(first, "kept-documents"), F.col("key") == F.col("first_key"), "left_semi")
+    # Rows that agree in id and text, or in text where both lack an id, share a key.
+    return kept.dropDuplicates(["key", "doc_id"]).select("row.*")
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import near_duplicates, queries
 from tessera.llm.html_text import extract_main_text, main_text
 from tessera.llm.language_id import identify_languages
@@ -52,6 +53,13 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert sorted((r.id, r.class_id, r.n_links) for r in got) == similar(docs)
 
 
+def test_repeated_rows_leave_one_document(spark):
+    rows = [(1, "one two three four five six")] * 3 + [(None, "a b c d e f g")] * 3 + [(2, "else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted({*rows}, key=repr)
+
+
 def test_token_counts_equal_the_library(spark, small):
     from tokenizers import Tokenizer
 
