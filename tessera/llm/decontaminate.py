@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tessera.llm.staging import row_key, stage
-from tessera.llm.text import Hasher, Joined, as_bytes, byte_class, lower_ascii, mix, pieces, runs, word_grams
+from tessera.llm.text import WORD, Hasher, Joined, as_bytes, lower_ascii, mix, pieces, runs, word_grams
 
-_WORD = byte_class([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
 #: Words in a fingerprinted gram.
 GRAM = 5
 #: Bits of the array that sifts fingerprints (a power of two).
@@ -36,7 +35,7 @@ def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash and owning text of every word: digits, letters A-Z without regard to case, and all beyond ASCII."""
     joined = Joined(texts)
     data = lower_ascii(joined.data)
-    start, end = runs(_WORD[data])
+    start, end = runs(WORD[data])
     return mix(Hasher(data).spans(start, end)), joined.owner(start)
 
 

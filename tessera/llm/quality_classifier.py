@@ -51,7 +51,7 @@ def differences(texts: list[bytes], dictionaries: list[bytes]) -> np.ndarray:
     return np.stack([plain[:, 1] - plain[:, 0], shape[:, 1] - shape[:, 0]], axis=1) / np.maximum(lengths, 1)[:, None]
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
     """Weighted logistic regression by Newton's method, with a slight pull towards 0."""
     scale = x.std(axis=0) + 1e-9
     design = np.column_stack([x / scale, np.ones(len(x))])
@@ -88,7 +88,7 @@ def learn_quality(
     lengths = np.array([len(t) for t in rest[0] + rest[1]])
     x = differences(rest[0] + rest[1], dictionaries)
     usual = np.average(x, axis=0, weights=weight)
-    slopes, offset = _fit_curve((x - usual) * (lengths / (lengths + HALF))[:, None], y, weight)
+    slopes, offset = fit_curve((x - usual) * (lengths / (lengths + HALF))[:, None], y, weight)
     return QualityModel(dictionaries, usual, slopes, float(offset))
 
 

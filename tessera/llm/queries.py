@@ -11,21 +11,23 @@ from tessera.llm import mixing
 from tessera.llm.decontaminate import find_benchmark_passages
 from tessera.llm.html_text import extract_main_text
 from tessera.llm.language_id import identify_languages, learn_languages
+from tessera.llm.lexical_search import rank_documents
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.near_duplicates import join_near_duplicates
 from tessera.llm.quality_classifier import learn_quality, score_quality
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.repeated_text import remove_repeated_text
 from tessera.llm.token_counts import count_tokens
+from tessera.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{table}.parquet")
 
 
-def held_out(id: str = "doc_id") -> Column:
-    """A fifth of all documents, which models don't learn from."""
-    return F.crc32(F.col(id).cast("string")) % 5 == 0
+def held_out(id: str = "doc_id", folds: int = 5, fold: int = 0) -> Column:
+    """One of ``folds`` even parts of all documents, which models don't learn from."""
+    return F.crc32(F.col(id).cast("string")) % folds == fold
 
 
 def repeated_text(spark: SparkSession, location: str) -> DataFrame:
@@ -100,3 +102,20 @@ def languages(spark: SparkSession, location: str) -> DataFrame:
     return found.select(
         "row.doc_id", held_out("row.doc_id").alias("held_out"), F.col("lang").alias("lang_pred"),
         F.col("margin").alias("score"), "rejected")
+
+
+def toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones of two of three parts."""
+    docs = read(spark, location, "documents").select("doc_id", "text")
+    labels = read(spark, location, "labels").select("doc_id", "toxic")
+    model = learn_toxicity(docs.filter(~held_out(folds=3, fold=1)).join(labels, "doc_id"))
+    scored = score_toxicity(docs, model, ["doc_id"])
+    return scored.select(
+        "row.doc_id", held_out("row.doc_id", 3, 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def ranked_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its words."""
+    found = rank_documents(read(spark, location, "documents"), read(spark, location, "benchmark"), k=20)
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")

@@ -31,6 +31,8 @@ def byte_class(pattern: bytes | range | list[int]) -> np.ndarray:
 
 #: Blank, tab, newline, vertical tab, form feed, carriage return.
 WHITE = byte_class([0x20, *range(0x09, 0x0E)])
+#: What words are made of once A-Z are lower-cased: digits, letters and all beyond ASCII.
+WORD = byte_class([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
