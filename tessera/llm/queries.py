@@ -17,6 +17,7 @@ from tessera.llm.near_duplicates import join_near_duplicates
 from tessera.llm.quality_classifier import learn_quality, score_quality
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.repeated_text import remove_repeated_text
+from tessera.llm.staging import some_rows
 from tessera.llm.token_counts import count_tokens
 from tessera.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -105,10 +106,10 @@ def languages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, location: str) -> DataFrame:
-    """A toxicity score for every document, learned from the labelled ones of two of three parts."""
+    """A toxicity score for every document, learned from 100,000 labelled ones that aren't held out."""
     docs = read(spark, location, "documents").select("doc_id", "text")
-    labels = read(spark, location, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.filter(~held_out(folds=3, fold=1)).join(labels, "doc_id"))
+    labels = read(spark, location, "labels").select("doc_id", "toxic").filter(~held_out(folds=3, fold=1))
+    model = learn_toxicity(docs.join(some_rows(labels, "doc_id", 100_000), "doc_id"))
     scored = score_toxicity(docs, model, ["doc_id"])
     return scored.select(
         "row.doc_id", held_out("row.doc_id", 3, 1).alias("held_out"), "score",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.fixpoint import ensure_checkpoint_dir
+from tessera.functions.joins import checked_broadcast
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -47,3 +48,15 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def some_rows(df: DataFrame, id: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if there are fewer, chosen by a hash of their id.
+
+    The result is broadcast when joined: there are never over twice as many, which is checked.
+    """
+    share = rows / max(1, df.count())
+    if share < 1:
+        place = F.pmod(F.xxhash64(F.col(id), F.lit("some rows")), F.lit(1 << 30)) / (1 << 30)
+        df = df.filter(place < share)
+    return checked_broadcast(df, 2 * rows)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StructField, StructType
 
-from tessera.llm.packed import pack, packed_schema, unpack
+from tessera.llm.packed import pack, packed_schema
 from tessera.llm.quality_classifier import fit_curve
 from tessera.llm.text import WORD, Hasher, Joined, as_bytes, lower_ascii, mix, pieces, runs
 
@@ -43,7 +43,8 @@ PRIOR = 4.0
 #: What each word costs its passage, so that harmless words end it.
 TOLL = 1.0
 
-_COUNTS = {"slot": "<i4", "clean": "<i8", "toxic": "<i8"}
+#: What is sent of a slot: its place in its share, and the texts of either label.
+_COUNTS = {"place": "<u2", "clean": "<u4", "toxic": "<u4"}
 
 
 class _Words:
@@ -128,6 +129,17 @@ class ToxicityModel(NamedTuple):
         return max(0.0, self.decay * weight - float(np.log(self.rate * max(1, words))))
 
 
+def _packed(counts: np.ndarray) -> pa.RecordBatch:
+    slot = np.flatnonzero(counts.any(axis=0))
+    return pack({"place": slot % SHARE, "clean": counts[0, slot], "toxic": counts[1, slot]}, slot // SHARE, _COUNTS)
+
+
+def _unpacked(share: int, part: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of a share and their counts (labels x slots)."""
+    place, *counts = (np.frombuffer(part[name], kind).astype(np.int64) for name, kind in _COUNTS.items())
+    return share * SHARE + place, np.stack(counts)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts with each stem, by label: one set of tables for a task."""
     counts = np.zeros((2, TABLES * SLOTS), np.int64)
@@ -140,19 +152,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 _, once = np.unique(stem + text, return_index=True)
                 for slot in _slots(stem[once]):
                     np.add.at(counts.reshape(-1), toxic[once] * TABLES * SLOTS + slot, 1)
-    slot = np.flatnonzero(counts.any(axis=0))
-    yield pack({"slot": slot, "clean": counts[0, slot], "toxic": counts[1, slot]}, slot // SHARE, _COUNTS)
+    yield _packed(counts)
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sums of all tasks' counts for the slots of a partition."""
     counts = np.zeros((2, TABLES * SLOTS), np.int64)
     for batch in batches:
-        part = unpack([batch], _COUNTS)
-        for label, name in enumerate(("clean", "toxic")):
-            np.add.at(counts[label], part["slot"], part[name])
-    slot = np.flatnonzero(counts.any(axis=0))
-    yield pack({"slot": slot, "clean": counts[0, slot], "toxic": counts[1, slot]}, slot // SHARE, _COUNTS)
+        for part in batch.to_pylist():
+            slot, own = _unpacked(part["bucket"], part)
+            counts[:, slot] += own
+    yield _packed(counts)
 
 
 def _weigh(shared):
@@ -198,8 +208,8 @@ def learn_toxicity(
     parts = parts.repartition("bucket").mapInArrow(_add, packed_schema(_COUNTS))
     counts = np.zeros((2, TABLES * SLOTS), np.int64)
     for part in parts.toLocalIterator():
-        slot = np.frombuffer(part["slot"], _COUNTS["slot"])
-        counts[:, slot] = [np.frombuffer(part[name], _COUNTS[name]) for name in ("clean", "toxic")]
+        slot, own = _unpacked(part["bucket"], part)
+        counts[:, slot] = own
     model = ToxicityModel(counts, usual)
 
     share = min(0.2, texts / max(1, total))
