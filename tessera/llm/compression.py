@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -14,23 +15,37 @@ from pyspark.sql import functions as F
 STRETCH = 2048
 
 
+#: Kinds that a model tells apart, and texts of all kinds together that it is fitted on, at most.
+MOST_KINDS, MOST_TEXTS = 1000, 20_000
+#: Characters in a piece of a long text.
+PIECE = 128
+
+
 def sample_texts(docs: DataFrame, kind: Column, text: str, order: Column, each: int, chars: int) -> dict:
-    """For every kind its number of rows and about ``each`` of its texts, cut to ``chars`` characters.
+    """For every kind its number of rows and about ``each`` of its texts.
 
-    This is what models are fitted on, in the driver.
-    Rows are chosen by a hash (``order``), so the choice is even and the same on every
-    run. Rows of a null kind or without text are left out.
+    This is what models are fitted on, in the driver. Rows are chosen by a hash (``order``),
+    so the choice is even and the same on every run. A text of over ``chars`` characters
+    gives pieces of :data:`PIECE` characters from even places across its whole length, about
+    ``chars`` characters together. Rows of a null kind or without text are left out. With
+    many kinds, each gives fewer texts, and beyond :data:`MOST_KINDS` the rarest are left out.
     """
-    rows = docs.select(kind.alias("kind"), F.substring(text, 1, chars).alias("text"), F.xxhash64(order, F.lit("sample")).alias("h"))
-    rows = rows.filter("kind is not null and text != ''")
-    sizes = rows.groupBy("kind").count().collect()
-    share = F.lit(0.0)
-    for r in sizes:
-        share = F.when(F.col("kind") == r["kind"], F.lit(each / r["count"])).otherwise(share)
+    count = max(1, chars // PIECE)
+    step = (F.length(text) - PIECE) / max(1, count - 1)
+    places = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.floor(i * step).cast("int") + 1)
+    parts = F.array_join(F.transform(places, lambda at: F.substring(F.col(text), at, F.lit(PIECE))), "\n")
+    body = F.when(F.length(text) > chars, parts).otherwise(F.col(text))
+    rows = docs.select(kind.alias("kind"), F.col(text).alias("whole"), body.alias("text"), F.xxhash64(order, F.lit("sample")).alias("h"))
+    rows = rows.filter("kind is not null and whole != ''")
+    sizes = rows.groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(MOST_KINDS).collect()
+    if not sizes:
+        return {}
+    each = min(each, MOST_TEXTS // len(sizes))
+    shares = {r["kind"]: each / r["count"] for r in sizes}
+    share = F.try_element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("kind"))
     place = F.shiftrightunsigned("h", 12) / F.lit(float(1 << 52))
     # The largest share doesn't depend on the kind, so Spark can apply it before a join that brings the kind.
-    largest = max((each / r["count"] for r in sizes), default=0.0)
-    chosen = rows.filter(place < largest).filter(place < share).orderBy("h").collect()
+    chosen = rows.filter(place < max(shares.values())).filter(place < share).orderBy("h").select("kind", "text").collect()
     out: dict = {r["kind"]: (r["count"], []) for r in sorted(sizes, key=lambda r: r["kind"])}
     for r in chosen:
         out[r["kind"]][1].append(r["text"].encode())
@@ -38,12 +53,25 @@ def sample_texts(docs: DataFrame, kind: Column, text: str, order: Column, each:
 
 
 def build_dictionary(texts: list[bytes], size: int) -> bytes:
-    """Raw content of ``size`` bytes at most, with an even share of every text."""
-    each = max(64, size // max(1, len(texts)))
-    return b"\n".join(t[:each] for t in texts)[:size] or b"\n" * 8
+    """Raw content of about ``size`` bytes, with an even share of every text.
+
+    A longer text gives pieces from even places across its whole length.
+    """
+    each = max(PIECE, size // max(1, len(texts)))
+    out = []
+    for text in texts:
+        if len(text) <= each:
+            out.append(text)
+            continue
+        count = each // PIECE
+        step = (len(text) - PIECE) / max(1, count - 1) if count > 1 else 0
+        # A single piece comes from a place that the text's own bytes choose.
+        start = 0 if count > 1 else zlib.crc32(text) % (len(text) - PIECE + 1)
+        out += [text[start + int(i * step) :][:PIECE] for i in range(count)]
+    return b"\n".join(out)[: 2 * size] or b"\n" * 8
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=1024)
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     data.precompute_compress(level=level)

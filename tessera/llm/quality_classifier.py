@@ -73,7 +73,7 @@ def learn_quality(
     weighted so that both labels count as often as they occur. Without texts of both
     labels every score is near 1 or 0, or 0.5 if there are none at all.
     """
-    found = sample_texts(labelled, F.col(label).cast("int"), text, F.col(id), texts, chars=8192)
+    found = sample_texts(labelled, F.col(label).cast("int"), text, F.col(id), texts, chars=1 << 16)
     (n_good, good), (n_bad, bad) = found.get(1, (0, [])), found.get(0, (0, []))
     plain = [build_dictionary(t[::2], size) for t in (good, bad)]
     dictionaries = plain + [d.translate(_SHAPE) for d in plain]

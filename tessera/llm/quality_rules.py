@@ -3,7 +3,7 @@
 Word, symbol and repetition statistics are computed for every document. Their
 distributions are summarised in quantile sketches per language and source, and a
 document is rejected when a statistic lies far outside what is usual for its own
-group. Sketches merge: those of a language's sources give the language's, and all
+group: how far is read from the tails of the group's sketch. Sketches merge: those of a language's sources give the language's, and all
 of them the corpus's, without reading a document again. A group with few documents
 leans on these.
 """
@@ -27,20 +27,14 @@ _MARKS = byte_class([b for b in range(0x21, 0x7F) if not chr(b).isalnum() and ch
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
-
-
-
-def _statistics() -> dict[str, tuple[Column, float]]:
-    """For each statistic, its value for a document and the least distance from a group's middle half that counts as far."""
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    chars = F.greatest(F.col("word_chars"), F.lit(1))
-    return {
-        "word_length": (F.col("word_chars") / words, 3.0),
-        "symbol_share": (F.col("n_symbols") / words, 0.2),
-        "mark_share": (F.col("n_marks") / words, 0.2),
-        "capital_share": (F.col("n_capitals") / chars, 0.15),
-        "repeat_share": (F.col("n_repeat_words") / words, 0.35),
-    }
+#: For each statistic, what is counted and what it is counted against.
+STATISTICS = {
+    "word_length": ("word_chars", "n_words"),
+    "symbol_share": ("n_symbols", "n_words"),
+    "mark_share": ("n_marks", "n_words"),
+    "capital_share": ("n_capitals", "word_chars"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+}
 
 
 def _repeats(key: np.ndarray) -> np.ndarray:
@@ -100,25 +94,29 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def quality_limits(
-    measured: DataFrame, groups: tuple[str, str] = ("lang", "source"), min_docs: int = 200, reach: float = 4.0
+    measured: DataFrame, groups: tuple[str, str] = ("lang", "source"), min_docs: int = 200, tail: float = 0.1, reach: float = 6.0
 ) -> DataFrame:
     """Allowed range of every statistic for each language and source.
 
-    ``measured`` has the two group columns and the statistics. A range is the middle
-    half of the group's documents, widened on both sides by ``reach`` times its own
-    width, or by the statistic's least distance if that is more. With fewer than
-    ``min_docs`` documents, a group's quartiles count in proportion to their number and
-    its language's make up the rest; a small language leans on the corpus in the same way.
+    ``measured`` has the two group columns and the statistics. The sketches give the median
+    and both tails of a group's documents (``tail`` of them lie beyond each). A range goes
+    ``reach`` times the way from the median to a tail past that tail. With fewer than
+    ``min_docs`` documents, a group's quantiles count in proportion to their number and its
+    language's make up the rest; a small language leans on the corpus in the same way.
+    Without documents there are no ranges.
     """
-    names = list(_statistics())
     lang, source = groups
     by_source = measured.groupBy(lang, source).agg(
-        F.count("*").alias("docs"), *[F.kll_sketch_agg_double(F.col(n)).alias(n) for n in names])
+        F.count("*").alias("docs"), *[F.kll_sketch_agg_double(F.col(n)).alias(n) for n in STATISTICS])
     by_source = stage(by_source, "quality-sketches")
-    merged = [F.sum("docs").alias("docs"), *[F.kll_merge_agg_double(F.col(n)).alias(n) for n in names]]
+    spread = ", ".join(f"{n} struct<low:double,high:double>" for n in STATISTICS)
+    if by_source.isEmpty():
+        kinds = [measured.schema[g].dataType.simpleString() for g in groups]
+        return measured.sparkSession.createDataFrame([], f"of_lang {kinds[0]}, of_source {kinds[1]}, limits struct<{spread}>")
+    merged = [F.sum("docs").alias("docs"), *[F.kll_merge_agg_double(F.col(n)).alias(n) for n in STATISTICS]]
     by_lang = by_source.groupBy(lang).agg(*merged)
     every = by_source.agg(*merged).first()
-    wide = by_lang.select(F.col(lang).alias("l"), F.struct("docs", *names).alias("wider"))
+    wide = by_lang.select(F.col(lang).alias("l"), F.struct("docs", *STATISTICS).alias("wider"))
     both = by_source.join(wide, F.col(lang).eqNullSafe(F.col("l")))
     own, wider = (F.least(F.lit(1.0), F.col(docs) / min_docs) for docs in ("docs", "wider.docs"))
 
@@ -129,10 +127,10 @@ def quality_limits(
         return own * group + (1 - own) * (wider * language + (1 - wider) * corpus)
 
     out = []
-    for name, (_, least) in _statistics().items():
-        low, high = quantile(name, 0.25), quantile(name, 0.75)
-        room = F.greatest(F.lit(least), reach * (high - low))
-        out.append(F.struct((low - room).alias("low"), (high + room).alias("high")).alias(name))
+    for name in STATISTICS:
+        low, middle, high = (quantile(name, q) for q in (tail, 0.5, 1 - tail))
+        out.append(F.struct(
+            (low - reach * (middle - low)).alias("low"), (high + reach * (high - middle)).alias("high")).alias(name))
     return both.select(F.col(lang).alias("of_lang"), F.col(source).alias("of_source"), F.struct(*out).alias("limits"))
 
 
@@ -142,6 +140,7 @@ def judge_quality(
     text: str = "text",
     groups: tuple[str, str] = ("lang", "source"),
     min_words: int = 50,
+    few: int = 20,
 ) -> DataFrame:
     """Statistics and verdict for every document.
 
@@ -149,8 +148,9 @@ def judge_quality(
     ``base_failed`` and ``kept``. A document fails the base rule with fewer than
     ``min_words`` words, or when over half of its words stand in three-word windows
     that occur twice or more in it. Others are kept if every statistic is within the
-    limits of their language and source. A null text has no words; a null language or
-    source is a group of its own.
+    limits of their language and source; what is counted may be off by ``few``, so that a
+    single odd line doesn't decide over a short text. A null text has no words; a null
+    language or source is a group of its own.
     """
     names = [*keep, *(g for g in groups if g not in keep)]
     rows = docs.select(F.struct(*names).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -163,7 +163,7 @@ def judge_quality(
     usual = lean.mapInArrow(_count, StructType([lean.schema["row"], *schema.fields[1:]])).filter(~base_failed)
     measured = usual.select(
         F.col("row")[groups[0]].alias("lang"), F.col("row")[groups[1]].alias("source"),
-        *[value.alias(n) for n, (value, _) in _statistics().items()])
+        *[(F.col(count) / F.greatest(F.col(of), F.lit(1))).alias(n) for n, (count, of) in STATISTICS.items()])
     limits = stage(quality_limits(measured), "quality-limits")
     judged = counted.join(
         limits,
@@ -171,7 +171,8 @@ def judge_quality(
         "left",
     )
     inside = F.lit(True)
-    for name, (value, _) in _statistics().items():
-        inside &= value.between(F.col(f"limits.{name}.low"), F.col(f"limits.{name}.high"))
+    for name, (count, of) in STATISTICS.items():
+        low, high = (F.col(of) * F.col(f"limits.{name}.{end}") for end in ("low", "high"))
+        inside &= F.col(count).between(low - few, high + few)
     verdict = ~F.col("base_failed") & F.coalesce(inside, F.lit(True))
     return judged.select(F.struct(*[F.col("row")[k].alias(k) for k in keep]).alias("row"), *COUNTS, "base_failed", verdict.alias("kept"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tessera.llm import near_duplicates, queries
 from tessera.llm.html_text import extract_main_text, main_text
-from tessera.llm.language_id import identify_languages
+from tessera.llm.language_id import identify_languages, learn_languages
 from tessera.llm.mixing import mix_sources, repetition_rates
 from tessera.llm.near_duplicates import join_near_duplicates
+from tessera.llm.quality_classifier import learn_quality, score_quality
 from tessera.llm.quality_rules import COUNTS, count_words, judge_quality
 from tessera.llm.token_counts import count_tokens
 
@@ -97,6 +98,26 @@ def test_quality_limits_of_a_small_group_count_its_own_texts(spark):
     assert judge_quality(docs, ["doc_id"]).filter("kept").count() == 1000
 
 
+@pytest.mark.parametrize("texts", [[], ["too short", None, ""]])
+def test_quality_rules_without_usual_texts(spark, texts):
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert [(r.kept, r.base_failed) for r in judge_quality(docs, ["doc_id"]).collect()] == [(False, True)] * len(texts)
+
+
+def test_dictionaries_hold_what_comes_late(spark):
+    """Two labels differ only in the last quarter of long texts."""
+    rnd = random.Random(7)
+    pool = {x: ["".join(rnd.choices(x, k=6)) for _ in range(200)] for x in ("abcdefg", "hijklmn", "opqrstu")}
+    words = lambda letters, n: " ".join(rnd.choices(pool[letters], k=n))
+    rows = [(i, words("abcdefg", 3000) + words("hijklmn" if i % 2 else "opqrstu", 1000), i % 2) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = score_quality(docs.filter("doc_id >= 80"), learn_quality(docs.filter("doc_id < 80")), ["quality"]).collect()
+    assert sum((r.score > 0.5) == r.row.quality for r in scored) >= 36
+    found = learn_languages(docs.withColumn("lang", F.when(F.col("quality") == 1, "h").otherwise("o")))
+    late = spark.createDataFrame([(1, words("hijklmn", 40)), (2, words("opqrstu", 40))], "doc_id long, text string")
+    assert {r.row.doc_id: r.lang for r in identify_languages(late, found, ["doc_id"]).collect()} == {1: "h", 2: "o"}
+
+
 def test_mix_meets_its_weights(spark):
     rows = [(i, "word " * 20, None if i % 4 == 0 else "ab"[i % 2]) for i in range(8000)] + [(None, None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("copy_no", F.lit(0))
