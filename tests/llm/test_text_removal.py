@@ -134,3 +134,14 @@ def test_benchmark_passages(spark, least):
     docs += [(900, None), (901, "")]
     found = find_benchmark_passages(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"), ["doc_id"])
     assert sorted((r.row.doc_id, r.n_words, r.n_hit, r["items"]) for r in found.collect()) == passages(docs, items)
+
+
+def test_a_shared_instruction_does_not_multiply(spark):
+    """200 items and 200 documents share an instruction; items' texts stay out of the documents' rows."""
+    shared = "read the text and then choose the one right answer from the four below"
+    items = [(i, f"{shared} {' '.join(f'w{i}x{j}' for j in range(200))}") for i in range(200)]
+    docs = [(i, f"start {shared} end") for i in range(200)]
+    found = find_benchmark_passages(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"), ["doc_id"])
+    got = found.collect()
+    assert {(r.n_words, r.n_hit, len(r["items"])) for r in got} == {(16, 14, 200)} and len(got) == 200
+    assert find_benchmark_passages(frame(spark, docs).limit(0), frame(spark, items), ["doc_id"], item_id="doc_id").count() == 0
