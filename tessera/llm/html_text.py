@@ -1,7 +1,7 @@
 """Main text of web pages, found by scoring the page's tree.
 
 Every block of text gives points to the elements around it, for its length and its
-commas: all to its parent, less to each further ancestor. An element's points are
+commas: all to its parent, half as many to each further ancestor. An element's points are
 discounted by the share of its text that stands in links. The best element shows where
 the article is. The article or main element around it is taken whole; on a page without
 one, all text beside the best element belongs to the article unless it is mostly links.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tessera.llm.text import pieces
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|math|iframe|object|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)"""
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|\Z)"""
     r"|(?P<text>[^<]+|<)",
     re.I | re.S,
 )
@@ -43,23 +44,33 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDES = frozenset("nav footer aside form menu dialog fieldset button head".split())
 #: Words in class, id or role that mark something beside the article.
 SIGNS = frozenset(
-    "ad ads adv advert advertisement advertising adsense banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo promoted promotion related replies respond share sharing sidebar skip social sponsor"
-    " sponsored subscribe subscription toolbar widget".split())
-#: Words that mark the article, whatever else is said.
+    "ad ads adv advert advertisement advertising adsense breadcrumb breadcrumbs comment commentary commentlist comments"
+    " consent contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice notices"
+    " pagination popup promo promoted promotion replies share sharing sidebar sponsor sponsored subscribe"
+    " subscription".split())
+#: Words that do so unless the same element is named as the article.
+WEAK_SIGNS = frozenset("banner complementary modal pager related respond skip social toolbar widget".split())
 CONTENT = frozenset("article content entry main post story".split())
+#: Words that tell of the rest of the page, as in "no-sidebar".
+_ABOUT = frozenset("no has with without".split())
 #: Elements that an opening tag of the same kind closes.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "aside", "points", "chars", "linked")
+    """An element. ``within`` is the article, main element or page around it, ``first`` its first block."""
+
+    __slots__ = ("tag", "parent", "aside", "points", "chars", "linked", "depth", "first", "within", "in_main", "beside", "at")
 
     def __init__(self, tag: str, parent: _Node | None, aside: bool):
         self.tag, self.parent, self.aside = tag, parent, aside
         self.points = 0.0
         self.chars = self.linked = 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.first = 1 << 60
+        self.within = self if tag in ("article", "main") or not parent else parent.within
+        self.in_main = tag == "main" or bool(parent and parent.in_main)
+        self.beside = self.at = None
 
     def score(self) -> float:
         return self.points * (1 - self.linked / max(1, self.chars))
@@ -75,28 +86,30 @@ class _Node:
 def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
     if parent.aside or tag in ASIDES:
         return True
-    within = parent
-    while within.parent and within.tag not in ("article", "main"):
-        within = within.parent
-    if tag == "header" and not within.parent:
+    if tag == "header" and not parent.within.parent:
         return True
     # An article within an article can be a reader's comment; its names tell.
-    if not attributes or tag in ("html", "body", "main") or tag == "article" and within.tag != "article":
+    if not attributes or tag in ("html", "body", "main") or tag == "article" and parent.within.tag != "article":
         return False
     if _HIDDEN.search(attributes):
         return True
-    words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & SIGNS) and not words & CONTENT
+    names = [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    words = [set(re.split(r"[^a-z]+", name)) for name in names]
+    words = set().union(*(w for w in words if not w & _ABOUT))
+    return bool(words & SIGNS or words & WEAK_SIGNS and not words & CONTENT)
 
 
-def _blocks(page: str) -> list[tuple[_Node, str, int]]:
-    """The page's blocks of text, each with the element that holds it and its characters in links.
+def _blocks(page: str) -> tuple[list[tuple[_Node, str, int]], list[_Node]]:
+    """The page's blocks of text, each with the element that holds it and its characters in links; and all elements.
 
-    Points are given on the way.
+    Elements come before those inside them. When all are known, each passes its sums and
+    half of its points on to the one around it, so the work doesn't grow with the nesting.
     """
     root = node = _Node("", None, False)
+    nodes = [root]
     out: list[tuple[_Node, str, int]] = []
     held: list[str] = []
+    open_tags: Counter[str] = Counter()
     links = link_chars = 0
 
     def flush() -> None:
@@ -105,20 +118,18 @@ def _blocks(page: str) -> list[tuple[_Node, str, int]]:
         held.clear()
         linked, link_chars = min(link_chars, len(text)), 0
         if text and not node.aside:
+            node.first = min(node.first, len(out))
             out.append((node, text, linked))
-            points = 1 + text.count(",") + len(text) / 100
-            to, share = node, 1.0
-            if node.tag in LEAVES and node.parent:
-                node.chars += len(text)
-                node.linked += linked
-                to = node.parent
-            level = 1
-            while to:
-                to.points += points * share
-                to.chars += len(text)
-                to.linked += linked
-                to, level = to.parent, level + 1
-                share = 1 / (2 * (level - 1))
+            to = node.parent if node.tag in LEAVES and node.parent else node
+            to.points += 1 + text.count(",") + len(text) / 100
+            node.chars += len(text)
+            node.linked += linked
+
+    def leave() -> None:
+        nonlocal node
+        if node.parent:
+            open_tags[node.tag] -= 1
+            node = node.parent
 
     for m in _TOKEN.finditer(page):
         text = m["text"]
@@ -137,44 +148,54 @@ def _blocks(page: str) -> list[tuple[_Node, str, int]]:
             flush()
             links = 0
             if m["end"]:
-                at = node
-                while at.parent and at.tag != tag:
-                    at = at.parent
-                node = at.parent or node
+                if open_tags[tag]:
+                    while node.tag != tag:
+                        leave()
+                    leave()
                 continue
-            if node.tag in LEAVES and node.tag not in ("li", "dt", "dd"):
-                node = node.parent or root
-            elif node.tag in _CLOSES.get(tag, ()):
-                node = node.parent or root
+            if node.tag in LEAVES and node.tag not in ("li", "dt", "dd") or node.tag in _CLOSES.get(tag, ()):
+                leave()
             if tag != "hr":
                 node = _Node(tag, node, _is_aside(tag, m["rest"], node))
+                nodes.append(node)
+                open_tags[tag] += 1
     flush()
-    return out
+    for node in reversed(nodes[1:]):
+        around = node.parent
+        around.points += node.points / 2
+        around.chars += node.chars
+        around.linked += node.linked
+        around.first = min(around.first, node.first)
+    return out, nodes
 
 
 def main_text(page: str) -> str:
     """The article's blocks in page order, with an empty line between them."""
-    blocks = _blocks(page)
+    blocks, nodes = _blocks(page)
     if not blocks:
         return ""
-    best = max(dict.fromkeys(n for node, _, _ in blocks for n in node.up() if n.tag not in LEAVES), key=_Node.score)
+    # Of equal elements, the one with the earliest block is best, and of those the innermost.
+    best = max((n for n in nodes if n.chars and n.tag not in LEAVES), key=lambda n: (n.score(), -n.first, n.depth), default=nodes[0])
     least = max(10.0, best.score() / 5)
     around = list(best.up())[::-1]
     marked = [n for n in around if n.tag == "article"] or [n for n in around if n.tag == "main"]
     whole = marked[0] if marked else best
     outer = set(whole.up()) - {whole}
+    # For each element the nearest one that holds the article too (or the article), and what lies between.
+    for node in nodes:
+        if node is whole or node in outer:
+            node.at = node
+        else:
+            node.at = node.parent.at
+            node.beside = node.parent.beside or node
 
     def belongs(node: _Node, text: str, linked: int) -> bool:
-        beside = None
-        for at in node.up():
-            if at is whole:
-                return True
-            if at in outer:
-                break
-            beside = at
+        beside, at = node.beside, node.at
+        if at is whole:
+            return True
         if beside and at is whole.parent and beside.score() >= least:
             return True
-        if marked and (beside and beside.tag not in LEAVES or all(n.tag != "main" for n in at.up())):
+        if marked and (beside and beside.tag not in LEAVES or not at.in_main):
             # Beside a marked article, only single blocks of the same main element are its title or lead.
             return False
         if beside and beside.tag in HEADINGS:
@@ -199,7 +220,7 @@ def extract_main_text(pages: DataFrame, keep: list[str], html: str = "html") ->
     left out of the article. Menus, page headers and footers, sidebars, notices, adverts,
     forms, scripts, styles and reader comments are no part of it. The text is empty for a
     null or empty page and for one without an article. Broken markup is read as far as it
-    goes.
+    goes. Of equally good elements the first on the page is taken.
     """
     rows = pages.select(F.struct(*keep).alias("row"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     return rows.mapInArrow(_extract, StructType([rows.schema["row"], StructField("text", StringType())]))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -162,6 +163,23 @@ def test_main_text_keeps_paragraphs_around_a_long_list():
     assert len(main_text(f"<div><p>Before</p><ul>{items}</ul><p>After</p></div>").split("\n\n")) == 62
 
 
+@pytest.mark.parametrize("name", [
+    "post-comments", "commentlist", "article-sidebar", "entry-share", "cookie-content notice", "main-navigation", "ad"])
+def test_main_text_leaves_out_what_is_named_beside_the_article(name):
+    page = f"<div class='post has-sidebar no-comments'><p>First, and more</p><div class='{name}'><p>Nice, nice</p></div><p>Last</p></div>"
+    assert main_text(page) == "First, and more\n\nLast"
+
+
+def test_main_text_reads_loose_apostrophes():
+    assert main_text("<p title=it's>One</p><p>isn't</p><p title = 'a>b'>two</p>") == "One\n\nisn't\n\ntwo"
+
+
+def test_main_text_of_deep_pages_takes_time_in_proportion():
+    start = time.process_time()
+    assert main_text("<div>x</p>" * 100_000).startswith("x")
+    assert time.process_time() - start < 20
+
+
 def test_held_out_languages_and_quality(spark, data_dir):
     location = str(data_dir / "sf0.01")
     truth = queries.read(spark, location, "documents").select("doc_id", "lang")
