@@ -23,6 +23,7 @@ from tessera.operators import curate as C
 from tessera.operators import diff as D
 from tessera.operators import extract as X
 from tessera.operators import graph as G
+from tessera.operators import imports as IMP
 from tessera.operators import inference as INF
 from tessera.operators import modules as M
 from tessera.operators import quality as Q
@@ -39,6 +40,7 @@ from tessera.plans import gates
 from tessera.plans.rebuild import rebuild
 from tessera.sources.axiom_lines import distinct_lines, parse_axiom_lines, prefix_table
 from tessera.sources.delimited import read_delimited, write_delimited
+from tessera.sources.sinks import write_axioms, write_table
 from tessera.sources.tables import read_tables
 
 # Snapshot date of the older release compared by release_diff.
@@ -341,6 +343,51 @@ def extract_module(spark: SparkSession, location: str) -> DataFrame:
     return M.extract_module(_ax(spark, location), import_seeds(spark, location))
 
 
+# IRI of the import module and the base of its dated version IRIs.
+IMPORTS_IRI = "https://example.org/ontology/imports/merged_import.owl"
+
+
+def _declared_bases(spark: SparkSession, location: str, prefix: str) -> list[str]:
+    """Every namespace that a vocabulary or module declares for ``prefix``."""
+    declared = prefix_table(distinct_lines(_merged_lines(spark, location)))
+    return sorted(r["base"] for r in declared.filter(F.col("name") == prefix).select("base").distinct().collect())
+
+
+def build_imports(spark: SparkSession, location: str, release_date: str = "2026-06-30") -> DataFrame:
+    """All that the driver graph's terms depend on in the vocabularies and modules, as one import module.
+
+    The module is also written as functional-syntax text, stamped for ``release_date``.
+    """
+    obo, ext = (_declared_bases(spark, location, name) for name in ("obo", "ext"))
+    curie = build_template_rows(spark, location).select(F.explode("Parent").alias("curie")).distinct()
+    prefix, local = F.split("curie", ":")[0], F.split("curie", ":")[1]
+    own = F.transform(F.array(*map(F.lit, ext)), lambda base: F.concat(base, local))
+    other = F.transform(F.array(*map(F.lit, obo)), lambda base: F.concat(base, prefix, F.lit("_"), local))
+    seeds = curie.select(F.explode(F.when(prefix == "EXT", own).otherwise(other)).alias("term"))
+    member = config.HEMIDRIVER_PROPERTY.partition(":")[2]
+    seeds = seeds.unionByName(spark.createDataFrame([(base + member,) for base in ext], "term string"))
+    properties = [config.RDFS_LABEL, TPL.EXACT_SYNONYM, TPL.DB_XREF]
+    properties += [base + name for base in obo for name in ("IAO_0000115", "IAO_0000028", "RO_0002581", "RO_0002582")]
+    owned = {"so_mirror": base + "SO_" for base in obo}
+    out = cut(IMP.build_imports(_merged_lines(spark, location), seeds, properties, owned))
+    version_iri = f"{RELEASE_VERSION_BASE}{release_date}/imports/merged_import.owl"
+    write_axioms(out, _work_dir(spark, "imports"), IMPORTS_IRI, version_iri, release_date)
+    return out
+
+
+def normalize_vocabularies(spark: SparkSession, location: str) -> DataFrame:
+    """Every axiom of the vocabularies and modules once, in normal form, with the sources that state it.
+
+    The axioms are also written as text, and the lines that can't be read as a table.
+    """
+    axioms, rejects = IMP.normalize_vocabularies(_merged_lines(spark, location))
+    axioms = cut(axioms)
+    folder = _work_dir(spark, "normalized")
+    write_axioms(axioms, f"{folder}/axioms")
+    write_table(rejects, f"{folder}/rejects")
+    return axioms
+
+
 def subset_members(spark: SparkSession, location: str) -> DataFrame:
     """Labelled classes per subset."""
     return RP.subset_members(_ax(spark, location))
