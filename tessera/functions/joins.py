@@ -23,15 +23,13 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int = 10_000)
     """Keys of ``df`` holding at least ``hot_rows`` rows, or None when there are none.
 
     One aggregation (partial counts inside each task, then one row per key)
-    finds them. The set is returned for broadcast only when it has at most
-    ``max_hot_keys`` keys (checked); a larger set returns None and the joins
-    fall back to Spark's adaptive skew handling.
+    finds them. The set is returned for broadcast, so it holds the
+    ``max_hot_keys`` largest keys at most; what further keys hold is a small
+    share each, which Spark's adaptive skew handling splits.
     """
-    hot = df.groupBy(key).count().filter(F.col("count") >= hot_rows).select(key)
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0 or n_hot > max_hot_keys:
-        return None
-    return F.broadcast(hot)
+    hot = df.groupBy(key).count().filter(F.col("count") >= hot_rows)
+    hot = hot.orderBy(F.desc("count"), key).limit(max_hot_keys).select(key)
+    return None if hot.isEmpty() else F.broadcast(hot)
 
 
 def split_hot_keys(big: DataFrame, small: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:

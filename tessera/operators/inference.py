@@ -44,7 +44,7 @@ def _parts(ax: DataFrame) -> DataFrame:
     one = F.array(F.struct(F.when(F.col("object_kind") == "some", F.col("predicate")).alias("property"), F.col("object").alias("filler")))
     parts = F.when(F.col("object_kind").isin("iri", "some"), one).otherwise(F.col("conjuncts"))
     return stated.select(
-        "kind", "subject", F.struct("source", "line_no").alias("axiom"),
+        "kind", "subject", F.struct("source", "line_no", "subject").alias("axiom"),
         (F.col("object_kind") != "expression").alias("whole"), F.inline(parts),
     )
 

@@ -34,7 +34,9 @@ Per kind:
 * ``domain``: ``subject`` property, ``object`` domain class.
 * ``subproperty``: ``subject`` sub-property, ``object`` super-property, of
   object or annotation properties.
-* ``other``: ``subject`` is the first argument, if it is a name.
+* ``equivalent`` axioms of several classes give a row for each class and the next.
+* ``other``: ``subject`` is the first argument, if it is a name. Axioms about compound
+  expressions (a compound subclass or domain, a property chain) are among them.
 * ``disjoint``: one row per ordered pair is not produced; ``subject`` and
   ``object`` are the first two classes and ``expr_terms`` all of them.
 
@@ -60,7 +62,7 @@ from tessera.functions.joins import checked_broadcast
 # Regular-expression building blocks (Java syntax).
 # An IRI may be badly formed and hold blanks; quality rules report it.
 TERM = r'(?:<[^<>]*>|[^\s()"<>]+)'
-LITERAL = r'"(?:[^"\\]|\\.)*"(?:\^\^(?:<[^<>\s]*>|[^\s()"<>]+)|@[A-Za-z][A-Za-z0-9-]*)?'
+LITERAL = r'"[^"\\]*(?:\\.[^"\\]*)*"(?:\^\^(?:<[^<>\s]*>|[^\s()"<>]+)|@[A-Za-z][A-Za-z0-9-]*)?'
 VALUE = rf"(?:{LITERAL}|{TERM})"
 NESTED_ANNOTATION = rf"Annotation\(\s*{TERM}\s+{VALUE}\s*\)"
 SOME = rf"ObjectSomeValuesFrom\(\s*({TERM})\s+({TERM})\s*\)"
@@ -176,11 +178,11 @@ def _resolve(tok: str) -> str:
 _GROUP = r"^Object(?:Intersection|Union)Of\((.*)\)$"
 _INNERMOST = r"[A-Za-z]+\([^()]*\)"
 _PART = rf'"{TERM} {TERM}"|{TERM}'
-_LEXICAL = r'^"((?:[^"\\]|\\.)*)"'
+_LEXICAL = r'^"([^"\\]*(?:\\.[^"\\]*)*)"'
 _ESCAPED = r"\\(.)"
 _DATATYPE_TOKEN = r'"\^\^(\S+)$'
 _LANG_TAG = r'"@([A-Za-z][A-Za-z0-9-]*)$'
-_QUOTED = r'"(?:[^"\\]|\\.)*"'
+_QUOTED = r'"[^"\\]*(?:\\.[^"\\]*)*"'
 
 
 def _lexical(v: str) -> str:
@@ -232,9 +234,14 @@ _PAIR = rf"^({TERM})\s+({TERM})$"
 _LEFT_EXPR = rf"^({TERM})\s+(.+)$"
 _SOME_ONLY = rf"^{SOME}$"
 _INTER = r"^ObjectIntersectionOf\((.*)\)$"
-_DISJOINT = rf"^{TERM}(?:\s+{TERM})+$"
+# What a list of two or more names leaves when they are taken out; one pattern for a long list would overflow the stack.
+_BLANKS = r"^\s+$"
 _FIRST = rf"^({TERM})"
 _FIRST_NAME = rf"^({TERM})(?:\s|$)"
+# Two or more arguments with a compound one among them.
+_COMPOUND = r"^\S.*\).*$"
+# The leading names of a list of classes, and what follows them.
+_CHAIN = rf"^((?:{TERM}\s+)+)(.*)$"
 _SECOND = rf"^{TERM}\s+({TERM})"
 
 
@@ -251,6 +258,7 @@ def parse_axiom_lines(lines: DataFrame, max_sources: int = 10_000) -> DataFrame:
     distinct = distinct_lines(lines)
     maps = source_prefix_maps(distinct, max_sources)
     q = _q
+    logical = ", ".join(f"'{kw}'" for kw in AXIOM_KEYWORDS if kw not in ("Declaration", "AnnotationAssertion"))
     keywords = ", ".join(f"'{kw}'" for kw in ["Prefix", "Ontology", "Annotation", *AXIOM_KEYWORDS])
 
     s1 = distinct.join(maps, "source", "left").selectExpr(
@@ -272,13 +280,21 @@ def parse_axiom_lines(lines: DataFrame, max_sources: int = 10_000) -> DataFrame:
         WHEN keyword = 'EquivalentClasses' AND body RLIKE {q(_LEFT_EXPR)} THEN 'equivalent'
         WHEN keyword = 'ObjectPropertyDomain' AND body RLIKE {q(_PAIR)} THEN 'domain'
         WHEN keyword IN ('SubObjectPropertyOf', 'SubAnnotationPropertyOf') AND body RLIKE {q(_PAIR)} THEN 'subproperty'
-        WHEN keyword = 'DisjointClasses' AND body RLIKE {q(_DISJOINT)} THEN 'disjoint'
+        WHEN keyword = 'DisjointClasses' AND regexp_replace(body, {q(TERM)}, '') RLIKE {q(_BLANKS)} THEN 'disjoint'
         WHEN keyword IS NOT NULL AND keyword != '' AND keyword NOT IN ({keywords}) THEN 'other'
+        WHEN keyword IN ({logical}) AND body RLIKE {q(_COMPOUND)} THEN 'other'
         END"""
     s2 = s1.selectExpr("source", "line_no", "text", "declared", "annots", "body", f"{kind} AS kind").filter(
         "kind IS NOT NULL"
     )
 
+    # Several equivalent classes are a chain: each is equivalent to the next.
+    chain = f"array_append(regexp_extract_all(regexp_extract(body, {q(_CHAIN)}, 1), {q(TERM)}, 0), regexp_extract(body, {q(_CHAIN)}, 2))"
+    links = f"transform(slice({chain}, 2, size({chain}) - 1), (part, i) -> concat({chain}[i], ' ', part))"
+    s2 = s2.selectExpr(
+        "source", "line_no", "text", "declared", "annots", "kind",
+        f"explode(CASE WHEN kind = 'equivalent' THEN {links} ELSE array(body) END) AS body")
+
     cls = "kind IN ('subclass', 'equivalent')"
     s3 = s2.selectExpr(
         "source", "line_no", "text", "declared", "annots", "kind", "body",

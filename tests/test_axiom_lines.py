@@ -54,3 +54,19 @@ def test_malformed_lines_are_rejected_not_parsed(spark):
     rej = [r["text"] for r in rejected_lines(lines_df(spark, TEXT)).collect()]
     assert rej == ["SubClassOf(obo:T_6 obo:T_2"]
     assert not any(k[1] == OBO + "T_6" for k in parsed(spark))
+
+
+def test_axioms_of_several_or_compound_classes(spark):
+    text = f"""Prefix(obo:=<{OBO}>)
+EquivalentClasses(obo:A obo:B obo:C)
+EquivalentClasses(obo:D obo:E ObjectIntersectionOf(obo:F obo:G))
+SubClassOf(ObjectIntersectionOf(obo:A obo:B) obo:C)
+SubObjectPropertyOf(ObjectPropertyChain(obo:p obo:q) obo:p)
+ObjectPropertyDomain(obo:p ObjectUnionOf(obo:A obo:B))"""
+    lines = lines_df(spark, text)
+    short = lambda iri: iri and iri.removeprefix(OBO)
+    got = sorted((r.kind, short(r.subject) or "", short(r.object) or "", len(r.conjuncts)) for r in parse_axiom_lines(lines).collect())
+    assert got == [
+        ("equivalent", "A", "B", 0), ("equivalent", "B", "C", 0), ("equivalent", "D", "E", 0), ("equivalent", "E", "", 2),
+        ("other", "", "", 0), ("other", "", "", 0), ("other", "p", "", 0)]
+    assert rejected_lines(lines).count() == 0

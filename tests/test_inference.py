@@ -7,7 +7,9 @@ from helpers import lines_df, rows
 
 from tessera.functions.fixpoint import cut
 from tessera.operators.checks import CheckFailed
+from tessera.operators.hierarchy import named_subclass_edges, transitive_closure
 from tessera.operators.inference import below, implied_equivalences, infer_hierarchy
+from tessera.operators.reasoning import unsatisfiable_classes
 from tessera.plans.gates import require_gates
 from tessera.sources.axiom_lines import parse_axiom_lines
 
@@ -100,3 +102,22 @@ SubClassOf(ex:B ex:A)
     assert spark.read.parquet(f"{scratch}/coherence").select("problem").collect() == [("implied_equivalence",)]
     assert spark.read.parquet(f"{scratch}/profile").count() == 1
     assert spark.read.parquet(f"{scratch}/checks").count() == 0
+
+
+def test_several_equivalent_classes_share_what_is_above(spark):
+    lines = lines_df(spark, f"""Prefix(ex:=<{EX}>)
+EquivalentClasses(ex:A ex:B ex:C)
+SubClassOf(ex:C ex:D)
+SubClassOf(ex:E ex:A)""")
+    found = {(a.removeprefix(EX), b.removeprefix(EX)) for a, b in below(cut(parse_axiom_lines(lines))).select("below", "above").collect()}
+    same = {(a, b) for a in "ABC" for b in "ABC" if a != b}
+    assert found == same | {(x, "D") for x in "ABCE"} | {("E", x) for x in "ABC"}
+
+
+def test_a_disjoint_axiom_of_many_classes(spark):
+    names = " ".join(f"ex:N{i}" for i in range(10_000))
+    lines = lines_df(spark, f"Prefix(ex:=<{EX}>)\nDisjointClasses({names})\n" + "\n".join(
+        ["SubClassOf(ex:A ex:N1)", "SubClassOf(ex:A ex:N9999)", "SubClassOf(ex:B ex:A)", "SubClassOf(ex:C ex:N5)"]))
+    ax = cut(parse_axiom_lines(lines))
+    found = unsatisfiable_classes(ax, transitive_closure(named_subclass_edges(ax)))
+    assert sorted(r[0] for r in found.collect()) == [EX + "A", EX + "B"]
