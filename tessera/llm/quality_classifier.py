@@ -4,7 +4,7 @@ One dictionary holds text labelled good, one text labelled bad. How much smaller
 one packs a text than the bad one, per byte, says which it is like. The same is done for
 the shapes of the texts (letters, capitals and digits each as one sign), which show
 shouting, tables and stray symbols in any language. A logistic curve, fitted on labelled
-texts that no dictionary holds, turns the two differences into a probability.
+texts that the dictionaries at hand don't hold, turns the two differences into a probability.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ _SHAPE = bytes(
     for b in range(256))
 #: A text of so many bytes counts half; a shorter one says less and stays closer to the usual score.
 HALF = 64
+#: Parts that the labelled texts are dealt into to fit the curve.
+PARTS = 5
 
 
 class QualityModel(NamedTuple):
@@ -64,29 +66,35 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndar
     return w[:-1] / scale, w[-1]
 
 
+def _dictionaries(good: list[bytes], bad: list[bytes], size: int) -> list[bytes]:
+    plain = [build_dictionary(texts, size) for texts in (good, bad)]
+    return plain + [d.translate(_SHAPE) for d in plain]
+
+
 def learn_quality(
     labelled: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality", texts: int = 2000, size: int = 1 << 19
 ) -> QualityModel:
     """Fit the model on about ``texts`` texts of each label (1 good, 0 bad).
 
-    Half of them fill the dictionaries of ``size`` bytes, the other half fit the curve,
-    weighted so that both labels count as often as they occur. Without texts of both
-    labels every score is near 1 or 0, or 0.5 if there are none at all.
+    They fill dictionaries of about ``size`` bytes. The curve is fitted on the same texts,
+    each part of them measured with dictionaries of the other parts, and weighted so that
+    both labels count as often as they occur. Without texts of both labels every score is
+    near 1 or 0, or 0.5 if there are none at all.
     """
     found = sample_texts(labelled, F.col(label).cast("int"), text, F.col(id), texts, chars=1 << 16)
     (n_good, good), (n_bad, bad) = found.get(1, (0, [])), found.get(0, (0, []))
-    plain = [build_dictionary(t[::2], size) for t in (good, bad)]
-    dictionaries = plain + [d.translate(_SHAPE) for d in plain]
+    dictionaries = _dictionaries(good, bad, size)
     if len(good) < 2 or len(bad) < 2:
         offset = 0.0 if not good and not bad else 5.0 if good else -5.0
         return QualityModel(dictionaries, np.zeros(2), np.zeros(2), offset)
-    rest = [good[1::2], bad[1::2]]
-    sizes = [len(t) for t in rest]
-    y = np.repeat([1.0, 0.0], sizes)
-    weight = np.repeat([n_good / sizes[0], n_bad / sizes[1]], sizes)
+    # Each part is measured with dictionaries of the others, so no text is measured with its own words.
+    rest = lambda texts, k: [t for i, t in enumerate(texts) if i % PARTS != k]
+    parts = [(good[k::PARTS] + bad[k::PARTS], _dictionaries(rest(good, k), rest(bad, k), size)) for k in range(PARTS)]
+    x = np.concatenate([differences(*part) for part in parts])
+    lengths = np.array([len(t) for texts, _ in parts for t in texts])
+    y = np.concatenate([np.repeat([1.0, 0.0], [len(good[k::PARTS]), len(bad[k::PARTS])]) for k in range(PARTS)])
+    weight = np.where(y == 1, n_good / len(good), n_bad / len(bad))
     weight /= weight.mean()
-    lengths = np.array([len(t) for t in rest[0] + rest[1]])
-    x = differences(rest[0] + rest[1], dictionaries)
     usual = np.average(x, axis=0, weights=weight)
     slopes, offset = fit_curve((x - usual) * (lengths / (lengths + HALF))[:, None], y, weight)
     return QualityModel(dictionaries, usual, slopes, float(offset))
