@@ -15,7 +15,7 @@ runs the same stages writing each output table whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera import config
@@ -64,6 +64,12 @@ def tool_subtree_terms(
     return nodes.filter(acc != "").select(F.concat(F.lit(f"{prefix}:"), acc).alias("term")).distinct()
 
 
+def tool_term(iri: str, prefix: str = config.TOOL_VOCABULARY_DB) -> Column:
+    """The identifier (``FBcv:<accession>``) of a vocabulary class; empty for classes of other vocabularies."""
+    accession = F.regexp_extract(iri, rf"{prefix}_([^/#]+)$", 1)
+    return F.when(accession != "", F.concat(F.lit(f"{prefix}:"), accession)).otherwise("")
+
+
 def extra_keys(db: Tables) -> DataFrame:
     """Distinct trimmed keys of the hand-kept extra allele list."""
     return clean_keys(db.extra_key, "line")

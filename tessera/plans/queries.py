@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tessera import config
 from tessera.functions.fixpoint import cut, ensure_checkpoint_dir
 from tessera.operators import checks as V
+from tessera.operators import coverage as COV
 from tessera.operators import curate as C
 from tessera.operators import diff as D
 from tessera.operators import extract as X
@@ -34,7 +35,8 @@ from tessera.operators.audit import audit_delimited as audit_files
 from tessera.operators import template as TPL
 from tessera.operators.hierarchy import named_subclass_edges, transitive_closure
 from tessera.operators.ranges import overlapping_ranges
-from tessera.operators.triples import to_triples
+from tessera.operators.repair import replace_obsolete_terms as repair_axioms
+from tessera.operators.triples import statement_lines, to_triples
 from tessera.plans import build as B
 from tessera.plans import gates
 from tessera.plans.rebuild import rebuild
@@ -209,6 +211,26 @@ def tool_combination_counts(spark: SparkSession, location: str) -> DataFrame:
     return C.tool_combination_counts(curate_combinations(spark, location))
 
 
+def tool_use_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Per tool-use term: its labels and the curated combinations and alleles it covers, narrower terms included."""
+    db = _db(spark, location)
+    ax = B.vocabulary_axioms(db).filter(F.col("source") == B.TOOL_VOCABULARY_SOURCE)
+    edges = named_subclass_edges(ax)
+    above = transitive_closure(edges).select(
+        B.tool_term("descendant").alias("term"), B.tool_term("ancestor").alias("ancestor")).filter("term != '' and ancestor != ''")
+    labels = ax.filter((F.col("kind") == "annotation") & (F.col("predicate") == config.RDFS_LABEL) & (F.col("object_kind") == "literal"))
+    labels = labels.select(B.tool_term("subject").alias("term"), F.col("object").alias("label"))
+    return COV.tool_use_counts(B.curated(db)["curated_combinations"], B.tool_subtree_terms(ax), above, labels)
+
+
+def unreleased_combinations(spark: SparkSession, location: str) -> DataFrame:
+    """Every live combination that curation left out, with the reasons and suspicious relation names."""
+    db = _db(spark, location)
+    extract = cut(X.extract_combinations(db))
+    curated, violations = C.curate_combinations(extract, cut(B.tool_subtree_terms(B.vocabulary_axioms(db))))
+    return COV.unreleased_combinations(db.feature, db.feature_relationship, db.cvterm, extract, curated, cut(violations))
+
+
 # Graph building -----------------------------------------------------------
 
 def build_template_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -388,6 +410,34 @@ def normalize_vocabularies(spark: SparkSession, location: str) -> DataFrame:
     return axioms
 
 
+def vocabulary_named_graph(spark: SparkSession, location: str) -> DataFrame:
+    """The driver graph's statements with vocabulary terms named as the vocabulary files name them."""
+    bases = {name: (_declared_bases(spark, location, name) or [default])[0]
+             for name, default in (("obo", config.OBO_BASE), ("ext", config.EXTENSION_BASE))}
+    graph = TPL.template_statements(build_template_rows(spark, location), obo_base=bases["obo"], extension_base=bases["ext"])[0]
+    long = f"{bases['ext']}EXT_"
+    short = lambda c: F.when(F.startswith(c, F.lit(long)), F.concat(F.lit(bases["ext"]), F.substr(c, F.lit(len(long) + 1)))).otherwise(c)
+    named = F.when(F.col("object_kind") == "iri", short(F.col("object"))).otherwise(F.col("object"))
+    return graph.withColumns({"subject": short(F.col("subject")), "predicate": short(F.col("predicate")), "object": named})
+
+
+def replace_obsolete_terms(spark: SparkSession, location: str) -> DataFrame:
+    """Axioms that build on obsolete classes, with these replaced by their successors.
+
+    The whole repaired graph is also written as text.
+    """
+    replaced_by = [base + "IAO_0100001" for base in _declared_bases(spark, location, "obo")]
+    graph = cut(vocabulary_named_graph(spark, location))
+    found, whole = repair_axioms(_merged_lines(spark, location), graph, replaced_by)
+    write_axioms(whole.unionByName(graph_notes(graph)).distinct(), _work_dir(spark, "repaired"))
+    return found
+
+
+def graph_notes(graph: DataFrame) -> DataFrame:
+    """``axiom``: the declarations and annotations of a driver graph."""
+    return statement_lines(graph.filter(F.col("kind").isin("declaration", "annotation"))).select(F.col("text").alias("axiom"))
+
+
 def subset_members(spark: SparkSession, location: str) -> DataFrame:
     """Labelled classes per subset."""
     return RP.subset_members(_ax(spark, location))
