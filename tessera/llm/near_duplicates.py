@@ -9,8 +9,10 @@ shingles themselves.
 
 Pairs never become rows. A bucket's task compares its texts as matrices and returns, for
 each text, how many documents it is linked to and one link towards the root of its
-group. Larger buckets are cut into blocks, and each pair of blocks is a task's work, so
-no task holds more than two blocks. A pair counts in the first tree that it meets in.
+group. Buckets of more than ``BLOCK`` texts, or of very long ones, are cut into blocks, and
+each pair of blocks is a task's work, so no task holds more than two blocks. Up to that size,
+a text travels once per tree, however many near copies it has. A pair counts in the first
+tree that it meets in.
 """
 
 from __future__ import annotations
@@ -28,8 +30,11 @@ from tessera.llm.text import as_bytes, mix, pieces, word_grams
 
 TREES = 16
 DEPTH = 8
-#: Texts in a block of a large bucket.
-BLOCK = 256
+#: Texts in a block of a large bucket, and shingles in all of them.
+BLOCK = 2048
+BLOCK_SHINGLES = 2_000_000
+#: Texts compared with a task's whole bucket at a time.
+ROWS = 256
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
 
 
@@ -62,7 +67,7 @@ def shingles_of(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _sign(words: int, length: int):
-    """Rows (id, key, set, prefixes): a hash of the text's shingles and one of its prefix in each tree."""
+    """Rows (id, key, set, shingles, prefixes): a hash of the text's shingles, their number and one of its prefix in each tree."""
     columns = np.concatenate([np.arange(t * DEPTH, t * DEPTH + length) for t in range(TREES)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +88,8 @@ def _sign(words: int, length: int):
                 has[text] = True
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(0), piece.column(1), pa.array(whole.view(np.int64), mask=~has),
-                     lists.cast(pa.list_(pa.int64()))],
-                    ["id", "key", "set", "prefixes"])
+                     pa.array(np.bincount(text, minlength=piece.num_rows), pa.int64()), lists.cast(pa.list_(pa.int64()))],
+                    ["id", "key", "set", "shingles", "prefixes"])
 
     return run
 
@@ -98,7 +103,7 @@ def _overlaps(gram: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     shared = np.bincount(column)[column] > 1
     column, text = np.unique(column[shared], return_inverse=True)[1], text[shared]
     out = np.zeros((n, n), np.float32)
-    width = 4096
+    width = 1024
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [low, low + width])
         has = np.zeros((n, width), np.float32)
@@ -109,10 +114,13 @@ def _overlaps(gram: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
 
 def _roots(linked: np.ndarray) -> np.ndarray:
     """For each text, the first text of its connected group."""
-    label = np.arange(len(linked))
+    n = len(linked)
+    label = np.arange(n)
     while True:
-        least = np.where(linked, label[None, :], len(label)).min(axis=1)
-        new = np.minimum(label, least)
+        new = label.copy()
+        for low in range(0, n, ROWS):
+            near = np.where(linked[low : low + ROWS], label[None, :], n).min(axis=1)
+            new[low : low + ROWS] = np.minimum(label[low : low + ROWS], near)
         new = new[new]
         if (new == label).all():
             return label
@@ -124,18 +132,25 @@ def _verify(words: int, similarity: float):
         sets = np.asarray(group.column("set"))
         block, copies = np.asarray(group.column("block")), np.asarray(group.column("copies"))
         tree = group.column("tree")[0].as_py()
+        across = group.column("low")[0] != group.column("high")[0]
         n = len(sets)
-        prefixes = np.stack([np.asarray(p, np.int64) for p in group.column("prefixes").to_pylist()])
+        prefixes = group.column("prefixes").combine_chunks()
+        prefixes = np.asarray(prefixes.flatten()).reshape(n, TREES)[:, :tree].T.copy()
         gram, text = shingles_of(as_bytes(group.column("text").combine_chunks()), words)
         size = np.bincount(text, minlength=n)
         common = _overlaps(gram, text, n)
-        linked = common * (1 + similarity) >= similarity * (size[:, None] + size[None, :]) - 1e-3
+        linked = np.zeros((n, n), bool)
+        for low in range(0, n, ROWS):
+            some = slice(low, low + ROWS)
+            rows = common[some] * (1 + similarity) >= similarity * (size[some, None] + size[None, :]) - 1e-3
+            if across:
+                rows &= block[some, None] != block[None, :]
+            for prefix in prefixes:
+                rows &= prefix[some, None] != prefix[None, :]
+            linked[some] = rows
         np.fill_diagonal(linked, False)
-        if group.column("low")[0] != group.column("high")[0]:
-            linked &= block[:, None] != block[None, :]
-        for t in range(tree):
-            linked &= prefixes[:, None, t] != prefixes[None, :, t]
-        return pa.table({"set": sets, "root": sets[_roots(linked)], "links": pa.array((linked * copies[None, :]).sum(axis=1), pa.int64())})
+        links = [(linked[low : low + ROWS] * copies).sum(axis=1) for low in range(0, n, ROWS)]
+        return pa.table({"set": sets, "root": sets[_roots(linked)], "links": pa.array(np.concatenate(links), pa.int64())})
 
     return run
 
@@ -180,19 +195,22 @@ def join_near_duplicates(
     kind = docs.schema[id].dataType.simpleString()
     length = prefix_length(similarity, recall)
     signed = stage(
-        keyed.mapInArrow(_sign(words, length), f"id {kind}, key long, `set` long, prefixes array<long>"), "signatures")
+        keyed.mapInArrow(_sign(words, length), f"id {kind}, key long, `set` long, shingles long, prefixes array<long>"), "signatures")
     texts = signed.filter("`set` is not null").groupBy("set").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"), F.count("*").alias("copies"),
-        F.any_value("prefixes").alias("prefixes"))
+        F.any_value("shingles").alias("shingles"), F.any_value("prefixes").alias("prefixes"))
     texts = stage(texts, "distinct-texts")
 
-    places = texts.select("set", F.posexplode("prefixes").alias("tree", "prefix"))
+    places = texts.select("set", "shingles", F.posexplode("prefixes").alias("tree", "prefix"))
     # Buckets with the same members in several trees are verified once, in the first of them.
     buckets = places.groupBy("tree", "prefix").agg(
-        F.count("*").alias("size"), F.sum(F.shiftright(F.xxhash64("set"), 20)).alias("members")).filter("size > 1")
-    buckets = buckets.groupBy("members", "size").agg(F.min(F.struct("tree", "prefix")).alias("b"))
-    buckets = buckets.select("b.*", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    members = places.join(stage(buckets, "near-buckets"), ["tree", "prefix"])
+        F.count("*").alias("size"), F.sum("shingles").alias("shingles"),
+        F.sum(F.shiftright(F.xxhash64("set"), 20)).alias("members")).filter("size > 1")
+    buckets = buckets.groupBy("members", "size", "shingles").agg(F.min(F.struct("tree", "prefix")).alias("b"))
+    # No more blocks than texts, however long these are.
+    wanted = F.greatest(F.col("size") / BLOCK, F.least(F.col("shingles") / BLOCK_SHINGLES, "size"))
+    buckets = buckets.select("b.*", F.ceil(wanted).cast("int").alias("blocks"))
+    members = places.drop("shingles").join(stage(buckets, "near-buckets"), ["tree", "prefix"])
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     members = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # With several blocks, the pairs inside a block are the work of (block, block).
