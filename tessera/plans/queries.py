@@ -42,7 +42,7 @@ from tessera.plans import gates
 from tessera.plans.rebuild import rebuild
 from tessera.sources.axiom_lines import distinct_lines, parse_axiom_lines, prefix_table
 from tessera.sources.delimited import read_delimited, write_delimited
-from tessera.sources.sinks import write_axioms, write_table
+from tessera.sources.sinks import annotated_text, write_axioms, write_table
 from tessera.sources.tables import read_tables
 
 # Snapshot date of the older release compared by release_diff.
@@ -495,6 +495,40 @@ def build_release(
     return out.select("kind", "subject", "predicate", "object", "object_kind", "text")
 
 
+RELEASE_VARIANTS = ("full", "base", "primary", "cedar")
+
+
+def release_variants(spark: SparkSession, location: str, release_date: str = "2026-06-30") -> DataFrame:
+    """The driver graph merged with its imports, in all four release variants.
+
+    ``full`` has everything, ``base`` only what is said about the graph's own entities,
+    ``primary`` no version IRI, and ``cedar`` no member restrictions either. The graph is
+    relaxed and reduced once for all of them. Each variant is also written as text with full
+    IRIs, which reads back without ``Prefix`` lines.
+    """
+    imports = build_imports(spark, location, release_date).select(F.lit("import").alias("source"), annotated_text().alias("text"))
+    graph = statement_lines(vocabulary_named_graph(spark, location)).select(F.lit("statements").alias("source"), "text")
+    lines = imports.unionByName(graph).select("source", F.xxhash64("text").alias("line_no"), "text")
+    full = cut(REL.full_release(cut(parse_axiom_lines(lines))))
+    member = (_declared_bases(spark, location, "ext") or [config.EXTENSION_BASE])[0] + config.HEMIDRIVER_PROPERTY.partition(":")[2]
+    return _publish(full, member, release_date, _work_dir(spark, "releases"))
+
+
+def _publish(full: DataFrame, member: str, release_date: str, folder: str) -> DataFrame:
+    """Write every variant of ``full`` under ``folder``; returns the rows of all."""
+    out = None
+    for variant in RELEASE_VARIANTS:
+        name = "drivers.owl" if variant == "primary" else f"drivers-{variant}.owl"
+        iri, version_iri = RELEASE_IRI.replace("drivers.owl", name), f"{RELEASE_VERSION_BASE}{release_date}/{name}"
+        rows = REL.release_variant(full, variant, iri, version_iri, {REL.VERSION_INFO: release_date}, (config.ENTITY_BASE,), member)
+        axioms = rows.filter(~F.col("kind").isin("ontology", "ontology_annotation")).select(F.col("text").alias("axiom"))
+        dated = None if variant in ("primary", "cedar") else version_iri
+        write_axioms(axioms.distinct(), f"{folder}/{variant}", iri, dated, release_date)
+        rows = rows.select(F.lit(variant).alias("variant"), "kind", "subject", "predicate", "object", "object_kind", "text")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def audit_delimited(spark: SparkSession, location: str) -> DataFrame:
     """Faulty lines of the combination extract written as tab-separated text."""
     path = _work_dir(spark, "audit-tsv")

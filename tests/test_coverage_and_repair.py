@@ -7,6 +7,9 @@ from tessera.operators.coverage import tool_use_counts, unreleased_combinations
 from tessera.operators.repair import replace_obsolete_terms
 from tessera.operators.template import STATEMENT_COLUMNS
 from tessera.plans import queries as Q
+from tessera.sources.axiom_lines import parse_axiom_lines
+from tessera.sources.expressions import fold_expressions, read_expressions
+from tessera.sources.sinks import read_axioms
 
 LINES = """
 Prefix(o:=<http://o/>)
@@ -111,3 +114,21 @@ def test_live_combinations_are_curated_or_explained(spark, small):
     missing = [r.combo_id for r in Q.unreleased_combinations(spark, small).collect()]
     live = {r.id for r in Q.live_entities(spark, small, "FBco").collect()}
     assert len(missing) == len(set(missing)) and not curated & set(missing) and curated | set(missing) == live
+
+
+def test_release_variants_read_back(spark, scratch):
+    f = "http://flybase.org/reports/"
+    lines = lines_df(spark, f"""
+SubClassOf(<{f}c> ObjectSomeValuesFrom(<http://e/member> <{f}a>))
+SubClassOf(<{f}c> <http://o/1>)
+SubClassOf(Annotation(<http://o/n> "x (1)") <http://o/1> <http://o/2>)
+AnnotationAssertion(<http://o/n> <{f}c> "two \\"words\\""@en)""")
+    everything = {r.text for r in lines.collect()}
+    got = Q._publish(parse_axiom_lines(lines), "http://e/member", "2026-01-01", f"{scratch}/out")
+    own = {t for t in everything if not t.startswith("SubClassOf(Annotation")}
+    want = {"full": everything, "base": own, "primary": everything, "cedar": {t for t in everything if "member" not in t}}
+    heads = {r.variant: r.object for r in got.filter("kind = 'ontology'").collect()}
+    assert [v for v, version in heads.items() if version] == ["full", "base"]
+    for variant, axioms in want.items():
+        back, rejects = read_expressions(read_axioms(spark, f"{scratch}/out/{variant}"))
+        assert rejects.count() == 0 and {r.axiom for r in fold_expressions(back).collect()} == axioms
