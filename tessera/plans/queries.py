@@ -508,7 +508,7 @@ def release_variants(spark: SparkSession, location: str, release_date: str = "20
     """
     imports = build_imports(spark, location, release_date).select(F.lit("import").alias("source"), annotated_text().alias("text"))
     graph = statement_lines(vocabulary_named_graph(spark, location)).select(F.lit("statements").alias("source"), "text")
-    lines = imports.unionByName(graph).select("source", F.xxhash64("text").alias("line_no"), "text")
+    lines = cut(imports.unionByName(graph).select("source", F.xxhash64("text").alias("line_no"), "text"))
     full = cut(REL.full_release(cut(parse_axiom_lines(lines))))
     member = (_declared_bases(spark, location, "ext") or [config.EXTENSION_BASE])[0] + config.HEMIDRIVER_PROPERTY.partition(":")[2]
     return _publish(full, member, release_date, _work_dir(spark, "releases"))
