@@ -8,13 +8,15 @@ and the domains that a restriction implies. Two rules add links:
   is below ``G``;
 * a node below every part of a definition is below the defined class.
 
-Both rules read the closure so far and return every pair they add, so a pass
-extends the stored closure by what is new instead of computing it again. Passes
-end when the rules add nothing. Disjointness plays no part here.
+Both rules follow what the last pass added and return every pair that is missing
+from the closure, so a pass extends the stored closure instead of computing it
+again. Passes end when the rules add nothing. Disjointness plays no part here.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,26 @@ def _is_class(node: Column) -> Column:
     return ~node.startswith(" ") & (node != THING)
 
 
+def _numbers(nodes: DataFrame) -> DataFrame:
+    """``node, number``: a number for each distinct node, so that millions of pairs don't carry two IRIs each."""
+    return cut(nodes.distinct().select("node", F.monotonically_increasing_id().alias("number")))
+
+
+def _replaced(df: DataFrame, names: DataFrame, old: str, new: str, *columns: str) -> DataFrame:
+    """``df`` with the ``old`` values of ``columns`` replaced by the ``new`` ones of ``names``; rows without one are left out."""
+    for column in columns:
+        found = names.select(F.col(old).alias(column), F.col(new).alias("found"))
+        df = df.join(found, column).drop(column).withColumnRenamed("found", column)
+    return df
+
+
+def rarest_parts(closure: DataFrame, definitions: DataFrame) -> DataFrame:
+    """``definition, subject, n, above``: of each definition's parts, the one with the fewest nodes below it."""
+    sizes = closure.join(definitions.select("above").distinct(), "above", "left_semi").groupBy("above").count()
+    return definitions.join(sizes, "above").groupBy("definition", "subject", "n").agg(
+        F.min_by("above", F.struct("count", "above")).alias("above"))
+
+
 def _parts(ax: DataFrame) -> DataFrame:
     """``kind, subject, axiom, whole, property, filler``: the parts of every class axiom's right side.
 
@@ -80,39 +102,65 @@ def below(ax: DataFrame) -> DataFrame:
     )
     nodes = links.select(F.col("below").alias("node")).unionByName(links.select(F.col("above").alias("node"))).unionByName(
         restrictions.select("node")).unionByName(restrictions.select(F.col("filler").alias("node"))).distinct()
-    itself = nodes.select(F.col("node").alias("below"), F.col("node").alias("above"))
+    numbers = _numbers(nodes)
+    itself = numbers.select(F.col("number").alias("below"), F.col("number").alias("above"))
+    links = cut(_replaced(links, numbers, "node", "number", *PAIR))
+    implied = cut(_replaced(implied, numbers, "node", "number", "node", "filler"))
 
     wanted = parts.filter((F.col("kind") == "equivalent") & F.col("whole"))
-    definitions = cut(
-        wanted.groupBy("axiom", "subject").agg(F.collect_set("node").alias("nodes"))
-        .select("axiom", "subject", F.size("nodes").alias("n"), F.explode("nodes").alias("above"))
-    )
+    definitions = wanted.groupBy("axiom", "subject").agg(F.collect_set("node").alias("nodes")).select(
+        F.monotonically_increasing_id().alias("definition"), "subject", F.size("nodes").alias("n"), "nodes")
+    definitions = definitions.select("definition", "subject", "n", F.explode("nodes").alias("above"))
+    definitions = cut(_replaced(cut(definitions), numbers, "node", "number", "subject", "above"))
     targets = wanted.filter("property IS NOT NULL").select(
         F.col("node").alias("target"), F.col("property").alias("q"), F.col("filler").alias("above")).distinct()
+    targets = cut(_replaced(targets, numbers, "node", "number", "target", "above"))
 
-    def extend(seed: DataFrame, links: DataFrame, known: DataFrame | None) -> DataFrame:
-        def step(delta: DataFrame, _known: DataFrame) -> DataFrame:
-            return delta.withColumnRenamed("above", "mid").join(
-                links.withColumnRenamed("below", "mid"), "mid").select(*PAIR)
+    def extend(seed: DataFrame, links: DataFrame, known: DataFrame | None, turn: int) -> DataFrame:
+        """Store the pairs that ``seed`` adds to ``known``, followed upward along ``links``."""
+        up = links.select(F.col("below").alias("mid"), "above")
 
-        return semi_naive(seed, step, PAIR, known=known)
-
-    closure = cut(extend(itself, links, None))
-    while True:
-        fillers = closure.join(targets, "above").select(F.col("below").alias("filler"), "q", "target")
+        def step(delta: DataFrame, _known: DataFrame) -> DataFrame:
+            return delta.withColumnRenamed("above", "mid").join(up, "mid").select(*PAIR, "turn")
+
+        found = semi_naive(seed.withColumn("turn", F.lit(turn)), step, PAIR, known=known)
+        return cut(found.filter(F.col("turn") == turn).repartition(*PAIR))
+
+    closure = latest = extend(itself, links, None, 0)
+    rarest = cut(rarest_parts(closure, definitions))
+
+    def defined(grown: DataFrame) -> DataFrame:
+        """``below, above``: which of the ``grown`` nodes are below all parts of a definition, but not yet below its class.
+
+        The nodes below its rarest part are the candidates, and the other parts confirm them. So a
+        part that many definitions share is never paired with all that is below it.
+        """
+        candidates = closure.join(grown, "below", "left_semi").join(rarest, "above").select(
+            "below", F.col("subject").alias("above"), "definition", "n", F.col("above").alias("rarest"))
+        candidates = candidates.join(closure, PAIR, "left_anti").withColumnRenamed("above", "subject")
+        others = candidates.filter("n > 1").join(definitions.drop("n"), ["definition", "subject"]).filter("above != rarest")
+        met = others.join(closure, PAIR, "left_semi").groupBy("below", "definition", "subject", "n").count().filter("count = n - 1")
+        whole = candidates.filter("n = 1").select("below", "subject").unionByName(met.select("below", "subject"))
+        return whole.withColumnRenamed("subject", "above")
+
+    for turn in count(1):
+        fillers = latest.join(targets, "above").select(F.col("below").alias("filler"), "q", "target")
         met = implied.withColumnRenamed("above", "q").join(fillers, ["filler", "q"]).select(
-            F.col("node").alias("above"), "target").filter("above != target").distinct()
-        through = closure.join(met, "above").select("below", F.col("target").alias("above"))
-        defined = (
-            closure.join(definitions, "above").groupBy("below", "axiom", "subject", "n").count()
-            .filter("count = n").select("below", F.col("subject").alias("above"))
-        )
-        added = cut(through.unionByName(defined).distinct().join(closure, PAIR, "left_anti"))
+            F.col("node").alias("below"), F.col("target").alias("above")).distinct()
+        # Where a restriction is already below another, so is all that is below it.
+        met = met.join(closure, PAIR, "left_anti").select(F.col("below").alias("mid"), F.col("above").alias("target"))
+        through = closure.withColumnRenamed("above", "mid").join(met, "mid").select("below", F.col("target").alias("above"))
+        added = through.join(closure, PAIR, "left_anti").unionByName(defined(latest.select("below").distinct()))
+        added = cut(added.distinct())
         if added.isEmpty():
             break
-        links = cut(links.unionByName(added).distinct())
-        closure = cut(extend(added, links, closure))
-    return closure.filter(_is_class(F.col("below")) & _is_class(F.col("above")) & (F.col("below") != F.col("above")))
+        # What is above a node is known already, so a round follows one added link, not one level.
+        latest = extend(added, closure.select(*PAIR).unionByName(added).filter("below != above"), closure, turn)
+        closure = closure.unionByName(latest)
+        if turn % 4 == 0:
+            closure = cut(closure.repartition(*PAIR))
+    classes = numbers.filter(_is_class(F.col("node")))
+    return _replaced(closure.select(*PAIR).filter("below != above"), classes, "number", "node", *PAIR).select(*PAIR)
 
 
 def infer_hierarchy(ax: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -122,9 +170,13 @@ def infer_hierarchy(ax: DataFrame, pairs: DataFrame) -> DataFrame:
     each below the other are equal, so neither is a superclass of the other. ``stated``
     tells whether a SubClassOf axiom says the same.
     """
+    pairs = cut(pairs)
+    numbers = _numbers(pairs.select(F.explode(F.array(*PAIR)).alias("node")))
+    pairs = cut(_replaced(pairs, numbers, "node", "number", *PAIR).select(*PAIR))
     strict = cut(pairs.join(pairs.select(F.col("above").alias("below"), F.col("below").alias("above")), PAIR, "left_anti"))
     between = strict.withColumnRenamed("above", "mid").join(strict.withColumnRenamed("below", "mid"), "mid").select(*PAIR)
-    nearest = strict.join(between, PAIR, "left_anti").select(F.col("below").alias("subject"), F.col("above").alias("object"))
+    nearest = _replaced(strict.join(between, PAIR, "left_anti"), numbers, "number", "node", *PAIR)
+    nearest = nearest.select(F.col("below").alias("subject"), F.col("above").alias("object"))
     said = G.subclass_named(ax).select(F.col("child").alias("subject"), F.col("parent").alias("object"), F.lit(True).alias("said")).distinct()
     return nearest.join(said, ["subject", "object"], "left").select("subject", "object", F.coalesce("said", F.lit(False)).alias("stated"))
 

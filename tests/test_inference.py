@@ -8,7 +8,7 @@ from helpers import lines_df, rows
 from tessera.functions.fixpoint import cut
 from tessera.operators.checks import CheckFailed
 from tessera.operators.hierarchy import named_subclass_edges, transitive_closure
-from tessera.operators.inference import below, implied_equivalences, infer_hierarchy
+from tessera.operators.inference import below, implied_equivalences, infer_hierarchy, rarest_parts
 from tessera.operators.reasoning import unsatisfiable_classes
 from tessera.plans.gates import require_gates
 from tessera.sources.axiom_lines import parse_axiom_lines
@@ -76,6 +76,16 @@ def test_matches_plain_fixpoint(spark):
     assert rows(implied_equivalences(ax, found)) == sorted((iri(a), iri(b)) for a, b in mutual)
 
 
+def test_a_part_that_many_definitions_share_is_not_their_rarest(spark):
+    # Node 0 is a part of all 50 definitions and above 1,000 nodes; each other part is above two.
+    closure = spark.range(1, 1001).selectExpr("id AS below", "0L AS above").union(
+        spark.range(100).selectExpr("id + 1 AS below", "2000 + id DIV 2 AS above"))
+    definitions = spark.range(50).selectExpr("id AS definition", "id + 3000 AS subject", "2 AS n", "explode(array(0L, id + 2000)) AS above")
+    rarest = rarest_parts(closure, definitions)
+    assert rows(rarest.select("definition", "above")) == sorted(((i, i + 2000) for i in range(50)), key=repr)
+    assert closure.join(rarest, "above").count() == 100
+
+
 def test_union_is_never_met_but_named_parts_count(spark):
     ax = cut(parse_axiom_lines(lines_df(spark, f"""
 Prefix(ex:=<{EX}>)
