@@ -242,12 +242,10 @@ def curate_alleles(expression: DataFrame, listed: DataFrame, extract: DataFrame)
     synonyms without that label.
     """
     alone = standalone_alleles(expression, listed, extract)
-    counts = alone.groupBy("allele_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.size("allele_name")).alias("n_names")
-    )
-    bad = counts.filter((F.col("n") > 1) | (F.col("n_names") > 1)).select("allele_id")
-    kept = alone.join(bad, "allele_id", "left_anti")
-    rows = kept.select(
+    single = alone.groupBy("allele_id").agg(
+        F.count(F.lit(1)).alias("n"), F.first("allele_name").alias("allele_name"), F.first("allele_synonyms").alias("allele_synonyms")
+    ).filter((F.col("n") == 1) & F.coalesce(F.size("allele_name") <= 1, F.lit(True)))
+    rows = single.select(
         "allele_id",
         F.try_element_at("allele_name", F.lit(1)).alias("allele_name"),
         without_label(F.col("allele_name"), F.col("allele_synonyms")).alias("allele_synonyms"),

@@ -65,3 +65,10 @@ def test_rebuild_after_a_stop_equals_a_clean_run(spark, small, scratch):
         a = rows(spark.read.parquet(os.path.join(run, stage)))
         b = rows(spark.read.parquet(os.path.join(first, stage)))
         assert a == b, stage
+
+
+def test_allele_extracts_are_not_stored_for_combinations(spark, small, monkeypatch):
+    stored, cut = [], B.cut
+    monkeypatch.setattr(B, "cut", lambda df: stored.append(df.columns) or cut(df))
+    B.curated(read_tables(spark, small))["curated_combinations"]
+    assert ["allele_id", "allele_name", "allele_synonyms"] not in stored
