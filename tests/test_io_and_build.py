@@ -67,6 +67,15 @@ def test_rebuild_after_a_stop_equals_a_clean_run(spark, small, scratch):
         assert a == b, stage
 
 
+def plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_statements_are_built_from_a_stored_template(spark, small):
+    graph, rejects = B.driver_graph(read_tables(spark, small))
+    assert "Join" not in plan(graph) and "Join" not in plan(rejects)
+
+
 def test_allele_extracts_are_not_stored_for_combinations(spark, small, monkeypatch):
     stored, cut = [], B.cut
     monkeypatch.setattr(B, "cut", lambda df: stored.append(df.columns) or cut(df))
