@@ -29,16 +29,15 @@ def _labels(graph: DataFrame) -> DataFrame:
 def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Statements only in ``new`` (added) or only in ``old`` (removed), with labels.
 
-    Statements are compared as whole rows (null-safe), by two anti-joins on
-    the full statement; each side's labels come from its own release.
+    Statements are compared as whole rows, nulls being equal, by grouping both releases
+    once; each side's labels come from its own release. Both are read twice, so pass stored
+    graphs.
     """
-    o = old.select(*STATEMENT_COLUMNS).distinct()
-    n = new.select(*STATEMENT_COLUMNS).distinct()
-    def cond(a: DataFrame, b: DataFrame) -> list:
-        return [a[c].eqNullSafe(b[c]) for c in STATEMENT_COLUMNS]
-
-    added = n.join(o, cond(n, o), "left_anti").join(_labels(n), "subject", "left").withColumn("change", F.lit("added"))
-    removed = o.join(n, cond(o, n), "left_anti").join(_labels(o), "subject", "left").withColumn("change", F.lit("removed"))
-    return added.unionByName(removed).select(
-        "change", *STATEMENT_COLUMNS, F.coalesce("label", empty_strings()).alias("label")
-    )
+    sides = old.select(*STATEMENT_COLUMNS, F.lit(False).alias("is_new")).unionByName(
+        new.select(*STATEMENT_COLUMNS, F.lit(True).alias("is_new")))
+    changed = sides.groupBy(*STATEMENT_COLUMNS).agg(F.min("is_new").alias("is_new"), F.max("is_new").alias("in_new"))
+    changed = changed.filter(F.col("is_new") == F.col("in_new")).drop("in_new")
+    labels = _labels(old).withColumn("is_new", F.lit(False)).unionByName(_labels(new).withColumn("is_new", F.lit(True)))
+    return changed.join(labels, ["subject", "is_new"], "left").select(
+        F.when(F.col("is_new"), "added").otherwise("removed").alias("change"),
+        *STATEMENT_COLUMNS, F.coalesce("label", empty_strings()).alias("label"))

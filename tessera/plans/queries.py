@@ -259,7 +259,7 @@ def release_diff(spark: SparkSession, location: str, cutoff: str = OLD_RELEASE_C
     db = _db(spark, location)
     new = B.driver_graph(db)[0]
     old = B.driver_graph(B.accessioned_before(db, cutoff))[0]
-    return D.release_diff(old, new)
+    return D.release_diff(cut(old), cut(new))
 
 
 def rebuild_after_stop(spark: SparkSession, location: str) -> DataFrame:

@@ -76,6 +76,20 @@ def test_statements_are_built_from_a_stored_template(spark, small):
     assert "Join" not in plan(graph) and "Join" not in plan(rejects)
 
 
+def test_diff_compares_both_releases_in_one_pass(spark):
+    # Made-up statements; nulls are equal, and each side brings its own labels.
+    label = "http://www.w3.org/2000/01/rdf-schema#label"
+    columns = "kind string, subject string, predicate string, object string, object_kind string"
+    both = [("subclass", "x", None, "p", "iri")]
+    old = spark.createDataFrame([*both, ("annotation", "x", label, "before", "literal"), ("declaration", "y", None, None, None)], columns)
+    new = spark.createDataFrame([*both, *both, ("annotation", "x", label, "after", "literal")], columns)
+    found = D.release_diff(old, new)
+    assert rows(found.select("change", "subject", "object", "label")) == rows(spark.createDataFrame(
+        [("added", "x", "after", ["after"]), ("removed", "x", "before", ["before"]), ("removed", "y", None, [])],
+        "change string, subject string, object string, label array<string>"))
+    assert "LeftAnti" not in plan(found)
+
+
 def test_allele_extracts_are_not_stored_for_combinations(spark, small, monkeypatch):
     stored, cut = [], B.cut
     monkeypatch.setattr(B, "cut", lambda df: stored.append(df.columns) or cut(df))
