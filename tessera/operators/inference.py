@@ -181,6 +181,29 @@ def infer_hierarchy(ax: DataFrame, pairs: DataFrame) -> DataFrame:
     return nearest.join(said, ["subject", "object"], "left").select("subject", "object", F.coalesce("said", F.lit(False)).alias("stated"))
 
 
+def deciding_axioms(ax: DataFrame) -> DataFrame:
+    """The axioms that :func:`below` needs to find every pair of equal classes.
+
+    Equal classes are each below the other. Nothing gets below a class that no other class's
+    axiom names, unless the class is defined, has a named equivalent or is a domain. Such a
+    class equals no other, and what is above it tells nothing about others. Without its axioms,
+    the classes that only they named can go too. Stopping early leaves the equal classes the
+    same, so this ends when a round finds little. ``ax`` is read several times, so pass stored axioms.
+    """
+    equal = F.col("kind") == "equivalent"
+    kept = ax.filter(equal).select("subject").unionByName(
+        ax.filter((equal & (F.col("object_kind") == "iri")) | (F.col("kind") == "domain")).select(F.col("object").alias("subject")))
+    kept = cut(kept.distinct())
+    links = cut(_parts(ax).filter("filler != subject").select("subject", "filler").distinct())
+    rows, before = links.count(), None
+    while before is None or rows < 0.9 * before:
+        named = links.select(F.col("filler").alias("subject")).unionByName(kept).distinct()
+        links = cut(links.join(named, "subject", "left_semi"))
+        rows, before = links.count(), rows
+    stated = ax.filter("kind = 'subclass'").join(links.select("subject").distinct(), "subject", "left_semi")
+    return cut(ax.filter(F.col("kind").isin("equivalent", "domain", "subproperty")).unionByName(stated))
+
+
 def implied_equivalences(ax: DataFrame, pairs: DataFrame) -> DataFrame:
     """``class_a, class_b`` (a < b): classes each below the other in ``pairs`` that no axiom states as equivalent."""
     mutual = pairs.filter("below < above").join(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.fixpoint import cut
 from tessera.operators import checks as V
 from tessera.operators import inference as INF
-from tessera.operators.hierarchy import named_subclass_edges, transitive_closure
+from tessera.operators.hierarchy import closure_to, named_subclass_edges
 from tessera.operators.quality import quality_report
 from tessera.operators.ranges import overlapping_ranges
 from tessera.operators.reasoning import unsatisfiable_classes
@@ -29,9 +29,13 @@ def _tagged(problem: str, findings: DataFrame) -> DataFrame:
 
 def gate_findings(ax: DataFrame, id_range: DataFrame) -> dict[str, DataFrame]:
     """``problem, finding`` rows of each gate, over stored axioms and the identifier ranges."""
-    closure = cut(transitive_closure(named_subclass_edges(ax)))
-    unsatisfiable = _tagged("unsatisfiable_class", unsatisfiable_classes(ax, closure))
-    equal = _tagged("implied_equivalence", INF.implied_equivalences(ax, INF.below(ax)))
+    edges = named_subclass_edges(ax)
+    disjoint = ax.filter("kind = 'disjoint'").select(F.explode("expr_terms").alias("node"))
+    # Conflicts start below disjoint classes and spread along single links, so no other pairs are needed.
+    closure = closure_to(edges, disjoint).unionByName(
+        edges.select(F.col("child").alias("descendant"), F.col("parent").alias("ancestor")))
+    unsatisfiable = _tagged("unsatisfiable_class", unsatisfiable_classes(ax, cut(closure.distinct())))
+    equal = _tagged("implied_equivalence", INF.implied_equivalences(ax, INF.below(INF.deciding_axioms(ax))))
     checks = [_tagged(name, check(ax)) for name, check in V.ENABLED_CHECKS.items()]
     errors = quality_report(ax)["findings"].filter("level = 'ERROR'")
     return {

@@ -70,3 +70,10 @@ ObjectPropertyDomain(obo:p ObjectUnionOf(obo:A obo:B))"""
         ("equivalent", "A", "B", 0), ("equivalent", "B", "C", 0), ("equivalent", "D", "E", 0), ("equivalent", "E", "", 2),
         ("other", "", "", 0), ("other", "", "", 0), ("other", "p", "", 0)]
     assert rejected_lines(lines).count() == 0
+
+
+def test_each_line_is_classified_once(spark, capsys):
+    parse_axiom_lines(lines_df(spark, "SubClassOf(obo:A_1 obo:A_2)")).explain("extended")
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    assert "Generate explode(CASE" in plan
+    assert "Filter CASE" not in plan

@@ -1,6 +1,6 @@
 import random
 
-from tessera.operators.hierarchy import descendants, transitive_closure
+from tessera.operators.hierarchy import closure_to, descendants, transitive_closure
 from tessera.operators.reasoning import reduce_hierarchy
 
 
@@ -61,3 +61,10 @@ def test_reduction_keeps_closure_and_is_idempotent(spark):
     e2 = edge_df(spark, red)
     again = {(r[0], r[1]) for r in reduce_hierarchy(e2, transitive_closure(e2)).collect()}
     assert again == red
+
+
+def test_closure_to_some_classes_has_their_pairs_only(spark):
+    edges = edge_df(spark, [("a", "b"), ("b", "c"), ("c", "d"), ("d", "c"), ("e", "b"), ("b", "f")])
+    tops = spark.createDataFrame([("c",), ("e",)], "node string")
+    found = {tuple(r) for r in closure_to(edges, tops).collect()}
+    assert found == {("a", "c"), ("b", "c"), ("c", "c"), ("d", "c"), ("e", "c")}

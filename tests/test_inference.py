@@ -8,7 +8,7 @@ from helpers import lines_df, rows
 from tessera.functions.fixpoint import cut
 from tessera.operators.checks import CheckFailed
 from tessera.operators.hierarchy import named_subclass_edges, transitive_closure
-from tessera.operators.inference import below, implied_equivalences, infer_hierarchy, rarest_parts
+from tessera.operators.inference import below, deciding_axioms, implied_equivalences, infer_hierarchy, rarest_parts
 from tessera.operators.reasoning import unsatisfiable_classes
 from tessera.plans.gates import require_gates
 from tessera.sources.axiom_lines import parse_axiom_lines
@@ -131,3 +131,24 @@ def test_a_disjoint_axiom_of_many_classes(spark):
     ax = cut(parse_axiom_lines(lines))
     found = unsatisfiable_classes(ax, transitive_closure(named_subclass_edges(ax)))
     assert sorted(r[0] for r in found.collect()) == [EX + "A", EX + "B"]
+
+
+def test_equal_classes_are_found_without_axioms_of_classes_that_nothing_is_below(spark):
+    leaves = "\n".join(f"SubClassOf(ex:L{i} ex:K)" for i in range(6))
+    ax = cut(parse_axiom_lines(lines_df(spark, f"""
+Prefix(ex:=<{EX}>)
+EquivalentClasses(ex:D ObjectIntersectionOf(ex:A ObjectSomeValuesFrom(ex:p ex:G)))
+SubClassOf(ex:D ex:E)
+SubClassOf(ex:E ex:A)
+SubClassOf(ex:E ObjectSomeValuesFrom(ex:p ex:F))
+SubClassOf(ex:F ex:M)
+SubClassOf(ex:M ex:G)
+SubClassOf(ex:X ex:Y)
+SubClassOf(ex:Y ex:X)
+SubClassOf(ex:K ex:A)
+{leaves}
+""")))
+    deciding = deciding_axioms(ax)
+    subjects = deciding.filter("kind = 'subclass'").select("subject").distinct()
+    assert rows(subjects) == [(EX + name,) for name in "DEFMXY"]
+    assert rows(implied_equivalences(ax, below(deciding))) == [(EX + "D", EX + "E"), (EX + "X", EX + "Y")]
