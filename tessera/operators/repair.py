@@ -47,6 +47,12 @@ def successors(axioms: DataFrame, replaced_by: Iterable[str]) -> DataFrame:
     return obsolete.join(found, "term", "left")
 
 
+def axioms_naming(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """All ``rows`` of the axioms that hold a ``text`` of ``names`` anywhere."""
+    naming = rows.join(names.select("text"), "text", "left_semi").select(*KEY).distinct()
+    return rows.join(naming, KEY, "left_semi").select(*rows.columns)
+
+
 def _class_places(rows: DataFrame) -> DataFrame:
     """Rows with ``builds_on``: whether a name is a class in a superclass or in an anonymous equivalent."""
     before = Window.partitionBy(*KEY).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,7 +88,9 @@ def replace_obsolete_terms(
     obsolete = checked_broadcast(obsolete, OBSOLETE_ROWS)
 
     named = obsolete.select(_angled("term").alias("text"), F.lit(True).alias("builds_on"), "term", "successor")
-    marked = cut(_class_places(rows).join(named, ["text", "builds_on"], "left").select(*rows.columns, "term", "successor"))
+    # Places are worked out only in axioms that name an obsolete class anywhere.
+    places = _class_places(axioms_naming(rows, named))
+    marked = cut(places.join(named, ["text", "builds_on"], "left").select(*rows.columns, "term", "successor"))
     lost = F.when(F.col("successor").isNull(), F.col("term"))
     touched = marked.filter("term is not null").groupBy(*KEY).agg(F.sort_array(F.collect_set(lost)).alias("unresolved"))
     changed = marked.join(touched, KEY, "left_semi").withColumn("text", F.coalesce(_angled("successor"), "text"))

@@ -4,7 +4,7 @@ from helpers import lines_df, rows
 from pyspark.sql import functions as F
 
 from tessera.operators.coverage import tool_use_counts, unreleased_combinations
-from tessera.operators.repair import replace_obsolete_terms
+from tessera.operators.repair import axioms_naming, replace_obsolete_terms
 from tessera.operators.template import STATEMENT_COLUMNS
 from tessera.plans import queries as Q
 from tessera.sources.axiom_lines import parse_axiom_lines
@@ -132,3 +132,11 @@ AnnotationAssertion(<http://o/n> <{f}c> "two \\"words\\""@en)""")
     for variant, axioms in want.items():
         back, rejects = read_expressions(read_axioms(spark, f"{scratch}/out/{variant}"))
         assert rejects.count() == 0 and {r.axiom for r in fold_expressions(back).collect()} == axioms
+
+
+def test_only_axioms_that_name_a_class_are_looked_at(spark):
+    parts = spark.createDataFrame(
+        [("s", 1, 0, "SubClassOf("), ("s", 1, 1, "<a>"), ("s", 2, 0, "SubClassOf("), ("s", 2, 1, "<b>"), ("t", 1, 0, "<b>")],
+        "source string, line_no long, pos int, text string")
+    names = spark.createDataFrame([("<a>",), ("<c>",)], "text string")
+    assert rows(axioms_naming(parts, names)) == [("s", 1, 0, "SubClassOf("), ("s", 1, 1, "<a>")]
